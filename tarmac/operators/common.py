@@ -17,11 +17,15 @@ def key_list(keys: str | Sequence[str] | None) -> list[str]:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-                 extra: Column | None = None) -> DataFrame:
+                 extra: Column | None = None, null_safe: bool = True) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping one copy of each key column.
 
     Series keys may be null (a feed row with no checkpoint is its own series),
-    so equality is ``<=>``. With no keys the join degenerates to a one-row
+    so equality is ``<=>``. A key that cannot be null on either side (by its
+    schema, or because the caller passes ``null_safe=False`` after filtering
+    nulls out) is joined with plain ``=``: the two agree there, and plain keys
+    let the join reuse an existing hash partitioning on them instead of
+    shuffling both sides again. With no keys the join degenerates to a one-row
     lookup and is only used for single-row aggregates.
     """
     keys = list(keys)
@@ -35,7 +39,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
         r = r.withColumnRenamed(k, renamed[k])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[renamed[k]])
+        plain = not null_safe or not left.schema[k].nullable or not right.schema[k].nullable
+        c = (left[k] == r[renamed[k]]) if plain else left[k].eqNullSafe(r[renamed[k]])
         cond = c if cond is None else cond & c
     if extra is not None:
         cond = cond & extra

@@ -63,7 +63,7 @@ def assign_movements(events: DataFrame, gap_hours: float = MOVEMENT_GAP_HOURS) -
     days = ev.groupBy("flight_id", "_day").agg(F.max("event_timestamp").alias("_day_last"))
     by_flight = Window.partitionBy("flight_id").orderBy("_day")
     days = days.withColumn("_prev_day_last", F.lag("_day_last").over(by_flight))
-    ev = join_on_keys(ev, days.select("flight_id", "_day", "_prev_day_last"), ["flight_id", "_day"])
+    ev = join_on_keys(ev, days.select("flight_id", "_day", "_prev_day_last"), ["flight_id", "_day"], null_safe=False)
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
     starts = prev.isNull() | ((F.unix_micros("event_timestamp") - F.unix_micros(prev)) > gap)
     ev = ev.withColumn("_start", F.when(starts, F.col("event_timestamp")))
@@ -72,7 +72,7 @@ def assign_movements(events: DataFrame, gap_hours: float = MOVEMENT_GAP_HOURS) -
     day_starts = ev.groupBy("flight_id", "_day").agg(F.max("_start").alias("_day_start"))
     carried = Window.partitionBy("flight_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_starts = day_starts.withColumn("_carry", F.max("_day_start").over(carried))
-    ev = join_on_keys(ev, day_starts.select("flight_id", "_day", "_carry"), ["flight_id", "_day"])
+    ev = join_on_keys(ev, day_starts.select("flight_id", "_day", "_carry"), ["flight_id", "_day"], null_safe=False)
     return ev.withColumn("movement_start", F.coalesce("_in_day_start", "_carry")).drop(
         "_day", "_prev", "_prev_day_last", "_start", "_in_day_start", "_carry"
     )
