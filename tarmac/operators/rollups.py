@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import hours_between, read_feed_time
-from tarmac.operators.common import distinct_except, join_on_keys
+from tarmac.operators.common import broadcast_dimension, distinct_except, join_on_keys
 from tarmac.operators.silver import feed_event_times
 
 
@@ -51,7 +51,7 @@ def terminal_hourly_load(checkpoints: DataFrame, terminals: DataFrame) -> DataFr
         F.coalesce(F.sum("passenger_throughput"), F.lit(0)).cast("bigint").alias("passengers"),
         F.max("wait_time_minutes").alias("max_wait"),
     )
-    dim = F.broadcast(terminals.select(F.col("id").alias("_tid"), "name", "total_gates"))
+    dim = broadcast_dimension(terminals.select(F.col("id").alias("_tid"), "name", "total_gates"))
     out = load.join(dim, load["terminal"] == dim["_tid"], "left")
     return out.select(
         "terminal", "hour", "passengers", "max_wait", "name", "total_gates",
