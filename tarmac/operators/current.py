@@ -33,8 +33,12 @@ BOOKING_STATE = T.StructType([
 
 
 def _fingerprint(*cols: str):
-    """A 64-bit fingerprint of a record's values (nulls included)."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+    """A 64-bit fingerprint of a record's values, nulls included.
+
+    Hashing skips null fields, so ``(NULL, 'X')`` and ``('X', NULL)`` would
+    hash alike; the per-column null flags keep their positions apart.
+    """
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
 
 def booking_state(batch: DataFrame) -> DataFrame:
