@@ -22,6 +22,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _cell(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_cell(x) for x in list(v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:
@@ -46,6 +48,8 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 def _same(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
