@@ -56,13 +56,28 @@ def alert_failure_streaks(runs: DataFrame, failures: int = FAILURE_STREAK) -> Da
     Runs are ordered by start time, ties by run id; a null status (still
     running) is skipped and any other non-failure ends a streak. A running
     count of non-failures labels each streak, which a grouped aggregate then
-    measures. The window is partitioned by job; a job's run log grows with
-    time, one row per run.
+    measures. The running count is a two-level prefix sum, so a job with a
+    large share of all runs is never one task: a window per (job, UTC day)
+    counts within the day, and a window over the one-row-per-job-day totals
+    gives each day the count of all earlier days.
     """
     s = F.lower(F.trim("status"))
-    done = runs.where(F.col("status").isNotNull()).withColumn("_fail", s == "failed")
-    w = Window.partitionBy("job_name").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = done.withColumn("_streak", F.sum(F.when(~F.col("_fail"), 1).otherwise(0)).over(w))
+    done = (
+        runs.where(F.col("status").isNotNull() & F.col("job_name").isNotNull() & F.col("started_at").isNotNull())
+        .withColumn("_fail", s == "failed")
+        .withColumn("_ok", F.when(s == "failed", 0).otherwise(1))
+        .withColumn("_day", F.to_date("started_at"))
+    )
+    in_day = Window.partitionBy("job_name", "_day").orderBy("started_at", "run_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = done.withColumn("_local", F.sum("_ok").over(in_day))
+    earlier = Window.partitionBy("job_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = done.groupBy("job_name", "_day").agg(F.sum("_ok").alias("_n")).withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    )
+    labelled = join_on_keys(local, days.select("job_name", "_day", "_offset"), ["job_name", "_day"], null_safe=False)
+    labelled = labelled.withColumn("_streak", F.col("_offset") + F.col("_local"))
     streaks = labelled.where("_fail").groupBy("job_name", "_streak").agg(
         F.count(F.lit(1)).alias("failures"),
         F.min(F.struct("started_at", "run_id")).alias("_first"),
