@@ -71,6 +71,18 @@ def trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fit and score --------------------------------------------------------------
 
 
+def forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly series of the history, built once per job.
+
+    A forecast job reads its series several times (spans, the fit and its
+    clipping pass, the grid, the last hours). Checkpointing the hourly series,
+    which is small next to the raw history, means the history is scanned and
+    aggregated once, and a lost executor recomputes from the checkpoint.
+    """
+    checkpoint_dir(spark)
+    return traffic_series(spark, tables_dir).checkpoint()
+
+
 def fit_counters(series: DataFrame, as_of: str | None = REFERENCE_CLOCK, spec: FC.ModelSpec = FC.HOURLY,
                  keys=KEY) -> DataFrame:
     return FC.fit_models(series, keys, spec, trained_at=_clock(as_of))
@@ -88,7 +100,7 @@ def forecast_fit(spark: SparkSession, tables_dir: str, model_path: str | None =
                  as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Fit one model per counter and write the model table, replacing earlier models of those counters."""
     checkpoint_dir(spark)
-    models = fit_counters(traffic_series(spark, tables_dir), as_of).checkpoint()
+    models = fit_counters(forecast_series(spark, tables_dir), as_of).checkpoint()
     sinks.replace_rows_by_key(spark, models, model_path or work_dir(spark, "models"), [KEY])
     return model_rows(models)
 
@@ -99,9 +111,9 @@ def future_grid(spark: SparkSession, tables_dir: str, periods: int = PERIODS) ->
 
 
 def counter_forecast(spark: SparkSession, tables_dir: str, periods: int = PERIODS,
-                     as_of: str | None = REFERENCE_CLOCK) -> DataFrame:
+                     as_of: str | None = REFERENCE_CLOCK, series: DataFrame | None = None) -> DataFrame:
     """Point forecast and interval per counter over its history plus ``periods`` hours (forecaster names)."""
-    series = traffic_series(spark, tables_dir)
+    series = series if series is not None else forecast_series(spark, tables_dir)
     models = fit_counters(series, as_of)
     return FC.predict(FC.future_grid(series, KEY, periods), models, KEY)
 
@@ -111,9 +123,10 @@ def forecast_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counter_forecast(spark, tables_dir).select(KEY, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
-def forecast_frame(spark: SparkSession, tables_dir: str, periods: int = PERIODS) -> DataFrame:
+def forecast_frame(spark: SparkSession, tables_dir: str, periods: int = PERIODS,
+                   series: DataFrame | None = None) -> DataFrame:
     """The hourly forecast under the names the checks and exports use."""
-    return FC.forecast_columns(counter_forecast(spark, tables_dir, periods)).select(*FORECAST_OUT)
+    return FC.forecast_columns(counter_forecast(spark, tables_dir, periods, series=series)).select(*FORECAST_OUT)
 
 
 def hourly_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -129,7 +142,7 @@ def hourly_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     verdicts = Q.validate_forecast_input(t.traffic_history, "timestamp", "passenger_count", KEY)
     verdicts.write.mode("overwrite").parquet(f"{out}/input_verdicts")
-    series = traffic_series(spark, tables_dir)
+    series = forecast_series(spark, tables_dir)
     models = fit_counters(series, as_of).checkpoint()
     sinks.replace_rows_by_key(spark, models, f"{out}/models", [KEY])
     forecast = FC.forecast_columns(FC.predict(FC.future_grid(series, KEY, PERIODS), models, KEY)).select(
@@ -143,7 +156,7 @@ def hourly_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def forecast_horizons(spark: SparkSession, tables_dir: str, as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Short, medium and long forecasts from one fit: the longest horizon is scored once and tagged."""
-    series = traffic_series(spark, tables_dir)
+    series = forecast_series(spark, tables_dir)
     models = fit_counters(series, as_of)
     longest = max(h for _, h in HORIZONS)
     grid = FC.future_grid(series, KEY, longest).where("is_future")
@@ -198,7 +211,7 @@ def forecast_holidays(spark: SparkSession, tables_dir: str, as_of: str = REFEREN
     t = Tables(spark, tables_dir)
     names = holiday_names(t.holidays)
     spec = FC.ModelSpec(holidays=tuple(names))
-    series = with_holidays(traffic_series(spark, tables_dir), t.holidays)
+    series = with_holidays(forecast_series(spark, tables_dir), t.holidays)
     models = fit_counters(series, as_of, spec)
     grid = with_holidays(FC.future_grid(series, KEY, PERIODS), t.holidays)
     pred = FC.predict(grid, models, KEY, spec, keep=("holiday_names",))
@@ -226,7 +239,7 @@ def forecast_regressors(spark: SparkSession, tables_dir: str, as_of: str = REFER
     counter_terminal = t.traffic_history.groupBy(KEY).agg(F.max("terminal").alias("terminal"))
     seats = scheduled_seats(t.flight_schedule)
     spec = FC.ModelSpec(regressors=("seats",))
-    series = with_seats(traffic_series(spark, tables_dir), counter_terminal, seats)
+    series = with_seats(forecast_series(spark, tables_dir), counter_terminal, seats)
     models = fit_counters(series, as_of, spec)
     grid = with_seats(FC.future_grid(series, KEY, PERIODS), counter_terminal, seats)
     pred = FC.predict(grid, models, KEY, spec, keep=("seats",))
@@ -249,7 +262,7 @@ WEEKEND_SPEC = FC.ModelSpec(extra=(
 
 def forecast_custom_seasonality(spark: SparkSession, tables_dir: str, as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Hourly forecast with separate daily shapes for weekends and weekdays beside the standard terms."""
-    series = with_weekend(traffic_series(spark, tables_dir))
+    series = with_weekend(forecast_series(spark, tables_dir))
     models = fit_counters(series, as_of, WEEKEND_SPEC)
     grid = with_weekend(FC.future_grid(series, KEY, PERIODS))
     pred = FC.predict(grid, models, KEY, WEEKEND_SPEC, keep=("weekend",))
@@ -284,7 +297,8 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_metrics(spark: SparkSession, tables_dir: str, as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Passengers, vehicle entries and checkpoint wait forecast together, one series per metric and entity."""
     keys = ["metric", "entity"]
-    series = metric_series(spark, tables_dir)
+    checkpoint_dir(spark)
+    series = metric_series(spark, tables_dir).checkpoint()
     models = fit_counters(series, as_of, keys=keys)
     return FC.predict(FC.future_grid(series, keys, PERIODS), models, keys).select(
         "metric", "entity", "ds", "yhat", "yhat_lower", "yhat_upper"
@@ -306,10 +320,13 @@ def daily_flight_forecast(spark: SparkSession, tables_dir: str, days: int = 14,
             F.struct(F.lit("departures").alias("kind"), F.col("departures").alias("n")),
         )).alias("_k"),
     ).select("local_date", "_k.kind", "_k.n")
+    checkpoint_dir(spark)
+    # One row per day and direction, read by the fit, its clipping pass, the grid and the final join:
+    # checkpointed so the movement plan over all events runs once.
     series = grid.join(long, ["local_date", "kind"], "left").select(
         "kind", F.col("local_date").cast("timestamp").alias("ds"),
         F.coalesce("n", F.lit(0)).cast("double").alias("y"),
-    )
+    ).checkpoint()
     models = fit_counters(series, as_of, FC.DAILY_COUNTS, keys="kind")
     fgrid = FC.future_grid(series, "kind", days, step="1 day")
     pred = FC.predict(fgrid, models, "kind", FC.DAILY_COUNTS)
@@ -323,7 +340,7 @@ def daily_flight_forecast(spark: SparkSession, tables_dir: str, days: int = 14,
 def forecast_backtest(spark: SparkSession, tables_dir: str, holdout_hours: int = 168,
                       as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Per counter: fit on all but the last week, score the held-out week (error, bias, coverage)."""
-    series = traffic_series(spark, tables_dir)
+    series = forecast_series(spark, tables_dir)
     last = series.groupBy(KEY).agg(F.max("ds").alias("_last"))
     tagged = join_on_keys(series, last, [KEY]).withColumn(
         "_held", F.col("ds") > F.col("_last") - F.make_dt_interval(hours=F.lit(holdout_hours))
@@ -381,17 +398,19 @@ def write_forecast_fact(spark: SparkSession, tables_dir: str, path: str | None =
 
 def forecast_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual hourly traffic beside its forecast with the difference and its percentage."""
-    return A.forecast_variance(traffic_series(spark, tables_dir), forecast_frame(spark, tables_dir), KEY)
+    series = forecast_series(spark, tables_dir)
+    return A.forecast_variance(series, forecast_frame(spark, tables_dir, series=series), KEY)
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual hours outside their forecast interval."""
-    return A.detect_anomalies(traffic_series(spark, tables_dir), forecast_frame(spark, tables_dir), KEY)
+    series = forecast_series(spark, tables_dir)
+    return A.detect_anomalies(series, forecast_frame(spark, tables_dir, series=series), KEY)
 
 
 def passenger_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = traffic_series(spark, tables_dir)
-    pred = counter_forecast(spark, tables_dir)
+    series = forecast_series(spark, tables_dir)
+    pred = counter_forecast(spark, tables_dir, series=series)
     future = FC.forecast_columns(pred).join(
         series.groupBy(KEY).agg(F.max("ds").alias("_last")), KEY
     ).where(F.col("timestamp") > F.col("_last"))
