@@ -44,8 +44,12 @@ def read_forecast_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_forecast_parquet(df: DataFrame, path: str, date_col: str = "forecast_date") -> None:
-    """Write a forecast as Parquet partitioned by ``date_col``, replacing ``path``."""
-    df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    """Write a forecast as Parquet partitioned by ``date_col``, replacing ``path``.
+
+    Rows are first shuffled by date, so each date folder gets one file rather
+    than one per task; a date holds at most (series × 24) rows.
+    """
+    df.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 
 def write_run_partitions(df: DataFrame, path: str, run_col: str = "run_ts", fmt: str = "parquet") -> None:
@@ -109,6 +113,6 @@ def replace_rows_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: l
         carried = join_on_keys(old.join(touched, bucket_col, "left_semi"), new.select(*keys), keys, "left_anti")
         new = carried.unionByName(new, allowMissingColumns=True).checkpoint()
     (
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        new.repartition(bucket_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(bucket_col).parquet(path)
     )
