@@ -12,8 +12,9 @@ What keeps this linear where a third of all documents are copies of one text:
 - a shingle that no other set has can't be part of an overlap. Sets with too many
   of them are dropped before any join, first by a fixed share of all shingles,
   then by all shingles of the sets that are left;
-- every set is first compared with one hub per prefix shingle. Components of those
-  links are merged, and only pairs across components are compared afterwards.
+- every set is first compared with one hub per prefix shingle. Only pairs of groups
+  in different components of those links are compared afterwards, and only if what
+  both have in common with the hub leaves room for a link.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -73,16 +74,27 @@ def _share_of_shingles(docs: DataFrame, shingle: int, share: float) -> DataFrame
     return docs.mapInArrow(read, "shingle bigint, set_id bigint")
 
 
-def _whole_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """(set_id, shingles) of every row whose text still has the expected ``set_id``."""
+def _whole_sets(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the ``wanted`` set ids, and of few others.
+
+    A bit map of the wanted ids keeps most other sets from leaving their task. Its
+    size is bounded: where more ids are wanted, more sets pass, none is missed.
+    """
+    bits = 1 << min(27, max(16, (16 * wanted.count()).bit_length()))
+    bit = F.pmod("set_id", F.lit(bits))
+    filled = wanted.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(pmod(set_id, {bits}L), 64L)))")).alias("bits"))
+    filled = filled.toPandas()
+    words = np.zeros(bits // 64, np.int64)
+    words[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            expected = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, end, value, _, size, name in _sets(batch.column(1), shingle):
+            for _, _, value, _, size, name in _sets(batch.column(0), shingle):
+                at = (name.view(np.int64) % bits).astype(np.uint64)
+                maybe = (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(value.view(np.int64)))
-                same = pa.array(name.view(np.int64) == expected[first:end])
-                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), lists], names=["set_id", "shingles"]).filter(same)
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), lists], names=["set_id", "shingles"]).filter(pa.array(maybe))
 
     return docs.mapInArrow(read, "set_id bigint, shingles array<bigint>")
 
@@ -116,9 +128,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     some = _share_of_shingles(docs.select("text"), shingle, min(1.0, 2.5 * (1 - percent / 100)))
     lone = _lone(some).groupBy("set_id").agg(F.count("*").alias("lone"))
     left = units.join(lone, "set_id", "left").where(F.coalesce("lone", F.lit(0)) <= spare).where("doc_id is not null")
-    left = stored(left.select("set_id", "doc_id", "n"), "sets-left")
-    texts = docs.join(left.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
-    sets = stored(_whole_sets(texts, shingle).dropDuplicates(["set_id"]), "sets")
+    left = stored(left.select("set_id"), "sets-left")
+    sets = _whole_sets(docs.select("text"), shingle, left).join(left, "set_id", "left_semi")
+    sets = stored(sets.dropDuplicates(["set_id"]), "sets")
 
     lone = _lone(sets.select(F.explode("shingles").alias("shingle"), "set_id")).groupBy("set_id").agg(F.collect_list("shingle").alias("lone"))
     sets = (
@@ -129,10 +141,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prefix = F.slice("shared", 1, (spare - F.col("n") + F.size("shared") + 1).cast("int"))
     sets = stored(sets.withColumn("prefix", prefix), "shared-sets")
 
-    hubs = _hub_links(sets, percent)
-    roots = connected_components(hubs)
-    links = stored(hubs.union(_cross_links(sets, roots, percent)), "links")
-    roots = stored(connected_components(links), "roots")
+    hubs = _hubs(sets)
+    compared = stored(_overlaps(hubs.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets), "hub-overlaps")
+    links = compared.where(_similar(percent)).select("a", "b")
+    roots = connected_components(links)
+    roots = stored(connected_components(links.union(_cross_links(sets, hubs, compared, roots, percent))), "roots")
 
     named = stored(heads.join(roots, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "named")
     lowest = stored(named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")), "components")
@@ -140,44 +153,48 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return named.where("n_shingles > 0").join(lowest, "root").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids with their sizes and the number of shingles in common."""
     one = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"))
     two = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"))
-    both = F.size(F.array_intersect("shared_a", "shared_b"))
-    return pairs.join(one, "a").join(two, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
-
-
-def _groups(sets: DataFrame, *more: str) -> DataFrame:
-    """Sets with equal sizes and prefixes as one row, named by its smallest set id."""
-    return sets.groupBy("n", F.size("shared").alias("n_shared"), "prefix", *more).agg(F.min("set_id").alias("group_id"))
-
-
-def _hub_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of every set with its group's first set, and of each group with one hub per prefix shingle."""
-    groups = stored(_groups(sets), "groups")
-    keys = ["n", "n_shared", "prefix"]
-    members = sets.withColumn("n_shared", F.size("shared")).join(groups, keys).where("set_id != group_id").select(F.col("set_id").alias("a"), F.col("group_id").alias("b"))
-    postings = groups.select(F.explode("prefix").alias("shingle"), "group_id", (F.col("n") - F.col("n_shared")).alias("lone"))
-    hub = stored(postings.groupBy("shingle").agg(F.min(F.struct("lone", "group_id")).alias("hub"), F.count("*").alias("c")).where("c > 1").select("shingle", "hub.group_id"), "hubs")
-    spokes = postings.select("shingle", F.col("group_id").alias("a")).join(hub.withColumnRenamed("group_id", "b"), "shingle").where("a != b").select("a", "b")
-    return stored(_verified(members.union(spokes).distinct(), sets, percent), "hub-links")
-
-
-def _cross_links(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different components, from all pairs of groups that share a prefix shingle."""
-    sets = stored(sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "n", "shared", "prefix", F.coalesce("root", "set_id").alias("root")), "rooted")
-    groups = stored(_groups(sets, "root"), "rooted-groups")
-    postings = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group_id", "n", "n_shared", "prefix", "root")
-    mixed = postings.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-    postings = stored(postings.join(mixed, "shingle"), "postings")
-    one, two = postings.alias("x"), postings.alias("y")
+    common = F.size(F.array_intersect("shared_a", "shared_b")).alias("common")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", common)
+
+
+def _similar(percent: int) -> Column:
+    return 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
+
+
+def _hubs(sets: DataFrame) -> DataFrame:
+    """(shingle, set_id, hub): the sets that have a shingle in their prefixes, and the one with fewest lone shingles."""
+    postings = sets.select(F.explode("prefix").alias("shingle"), "set_id", F.struct(F.col("n") - F.size("shared"), "set_id").alias("rank"))
+    hubs = postings.groupBy("shingle").agg(F.min("rank")["set_id"].alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+    return stored(postings.join(stored(hubs.select("shingle", "hub"), "hubs"), "shingle").select("shingle", "set_id", "hub"), "hub-postings")
+
+
+def _cross_links(sets: DataFrame, hubs: DataFrame, compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different components, from all pairs of groups that share a prefix shingle.
+
+    A group's sets agree in size, prefix, component and in how many shingles they
+    have in common with the hub. Two sets can't have more in common than the hub's
+    shingles that both have, and the others that both have.
+    """
+    rooted = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "n", F.size("shared").alias("n_shared"), "prefix", F.coalesce("root", "set_id").alias("root"))
+    rooted = stored(rooted, "rooted-sets")
+    mixed = hubs.join(rooted, "set_id").groupBy("shingle", "hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    mixed = stored(mixed.select("shingle", "hub"), "mixed-shingles")
+    keys = ["hub", "n", "n_shared", "prefix", "root", "common"]
+    with_hub = compared.join(mixed.select(F.col("hub").alias("b")).distinct(), "b", "left_semi").select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "common")
+    members = stored(with_hub.join(rooted, "set_id"), "hub-members")
+    groups = stored(members.groupBy(keys).agg(F.min("set_id").alias("group_id")), "groups")
+    postings = stored(groups.select("*", F.posexplode("prefix").alias("place", "shingle")).join(mixed, ["shingle", "hub"]), "postings")
+    x, y = postings.alias("x"), postings.alias("y")
     needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
-    rest = F.least(F.col("x.n_shared") - F.col("x.place"), F.col("y.n_shared") - F.col("y.place"))
-    pairs = one.join(two, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & (rest >= needed)
-                     & (F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.shingle")))
-    pairs = pairs.select(F.col("x.group_id").alias("x"), F.col("y.group_id").alias("y"))
-    keys = ["n", "n_shared", "prefix", "root"]
-    members = stored(sets.withColumn("n_shared", F.size("shared")).join(groups, keys).select("group_id", "set_id"), "members")
-    pairs = pairs.join(members.toDF("x", "a"), "x").join(members.toDF("y", "b"), "y").select("a", "b")
-    return _verified(pairs, sets, percent)
+    from_here = F.least(F.col("x.n_shared") - F.col("x.place"), F.col("y.n_shared") - F.col("y.place"))
+    by_hub = F.least("x.common", "y.common") + F.least(F.col("x.n_shared") - F.col("x.common"), F.col("y.n_shared") - F.col("y.common"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & (from_here >= needed) & (by_hub >= needed)
+                   & (F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.shingle")))
+    pairs = pairs.select("x.hub", F.col("x.group_id").alias("x"), F.col("y.group_id").alias("y"))
+    named = stored(members.join(groups, keys).select("hub", "group_id", "set_id"), "group-members")
+    pairs = pairs.join(named.toDF("hub", "x", "a"), ["hub", "x"]).join(named.toDF("hub", "y", "b"), ["hub", "y"]).select("a", "b")
+    return _overlaps(pairs, sets).where(_similar(percent)).select("a", "b")
