@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm.decontaminate import benchmark_matches
+from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.jaccard import near_duplicates
+from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.line_dedup import dedup_lines
 from tarmac.llm.quality import judge_quality
+from tarmac.llm.token_files import read_token_ids, write_token_ids
 from tarmac.llm.urls import judge_urls
+from tarmac.session import work_dir
 
 #: (host, path, verdict) of the url rules in force.
 URL_RULES = [
@@ -50,3 +57,23 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats benchmark passages of ten words or more, and of which items."""
     found = benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), ["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "matches")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without markup and what surrounds it."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to packed files and describe each document as read back from them."""
+    path = work_dir(spark, "token-ids")
+    write_token_ids(_table(spark, tables_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return read_token_ids(spark, path, digest=True)
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the rest are held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_language_model(docs.where(F.col("doc_id").isNotNull() & ~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
