@@ -198,3 +198,16 @@ def _cross_links(sets: DataFrame, hubs: DataFrame, compared: DataFrame, roots: D
     named = stored(members.join(groups, keys).select("hub", "group_id", "set_id"), "group-members")
     pairs = pairs.join(named.toDF("hub", "x", "a"), ["hub", "x"]).join(named.toDF("hub", "y", "b"), ["hub", "y"]).select("a", "b")
     return _overlaps(pairs, sets).where(_similar(percent)).select("a", "b")
+
+
+def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with the same columns, with only the document of the smallest id of each near-duplicate component.
+
+    Documents without words and rows without id stay. Rows that repeat an id are one
+    document: they stay if any of them does.
+    """
+    found = near_duplicates(docs, id_column, text_column, shingle, percent).where("doc_id is not null")
+    gone = found.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone").select("doc_id")
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    own = plain[f"c{docs.columns.index(id_column)}"].cast("bigint")
+    return plain.join(stored(gone, "copies"), own == F.col("doc_id"), "left_anti").toDF(*docs.columns)

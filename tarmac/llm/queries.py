@@ -6,13 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm.decontaminate import benchmark_matches
 from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.line_dedup import dedup_lines
+from tarmac.llm.pieces import decode_ids, encode_texts
 from tarmac.llm.quality import judge_quality
+from tarmac.llm.secrets import find_candidates, judge_findings, train_forest
+from tarmac.llm.storage import stored
 from tarmac.llm.token_files import read_token_ids, write_token_ids
 from tarmac.llm.urls import judge_urls
 from tarmac.session import work_dir
@@ -26,6 +30,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: What precedes a value that a text assigns, in quotes, to a credential's name.
+ASSIGNED = r"(?i)(token|secret|password|passwd|api_?key|access_?key|credential)s?\s*[:=]\s*[\"']$"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -77,3 +84,24 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = train_language_model(docs.where(F.col("doc_id").isNotNull() & ~held_out))
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate for a credential in the documents, by place, and whether the forest takes it for one.
+
+    The labelled findings are the corpus's own: values that a text assigns to a
+    credential's name are true, the others false. The values are not returned.
+    """
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).get_vocab()
+    words = [piece.removesuffix("</w>") for piece in vocabulary if piece.endswith("</w>")]
+    found = stored(find_candidates(_table(spark, tables_dir, "documents"), words), "findings")
+    forest = train_forest(found.withColumn("is_secret", F.col("before").rlike(ASSIGNED)))
+    return judge_findings(found, forest).select("doc_id", "start", F.length("value").alias("length"), "score", "is_secret")
+
+
+def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(_table(spark, tables_dir, "documents"), model_file, keep_text=True)
+    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
+    return decode_ids(encoded, model_file).select("doc_id", "n_tokens", "token_ids", same.alias("decodes"))
