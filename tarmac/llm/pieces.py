@@ -13,9 +13,12 @@ own parts rank before it, one pass over the edges by rank gives the same pieces.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,13 @@ from tarmac.llm.storage import stored
 SPACE = "▁"
 #: Letters or other characters, with the space before them; no piece mixes the two.
 SEGMENT = regex.compile(r"▁*(?:[\p{L}\p{M}]+|[^\p{L}\p{M}▁]+|)", regex.V1)
+WORD = re.compile("▁*[^▁]*")
 #: Longer segments, and those after several spaces, are encoded where they stand: the fold takes time with the square of the length, and pieces of spaces have no rank.
 LONGEST = 48
 
+#: Texts that are encoded at a time.
+ROWS = 500
+
 
 def _processor(model_file: str):
     from sentencepiece import SentencePieceProcessor
@@ -43,7 +50,7 @@ def _pieces(spark: SparkSession, model_file: str) -> DataFrame:
     mixed = [name for name, _ in names if not SEGMENT.fullmatch(name)]
     if mixed:
         raise ValueError(f"pieces reach across segments, such as {mixed[:3]}")
-    return spark.createDataFrame([x for x in names if len(x[0]) > 1], "piece string, rank double")
+    return spark.createDataFrame([x for x in names if len(x[0]) > 1 and _shared(x[0])], "piece string, rank double")
 
 
 def _folded(segment: Column, edges: Column) -> Column:
@@ -69,68 +76,103 @@ def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     return whole.select("segment", F.when(F.col("edges").isNull(), F.split("segment", "")).otherwise(_folded(F.col("segment"), F.col("edges"))).alias("pieces"))
 
 
-def _segments(text: str) -> list[str]:
-    return SEGMENT.findall(SPACE + text.replace(" ", SPACE))[:-1] if text else []
+def _words(text: str | None) -> list[str]:
+    """The text's words, each with the spaces before it; segments don't reach across them."""
+    return WORD.findall(SPACE + text.replace(" ", SPACE))[:-1] if text else []
+
+
+def _segments(word: str) -> list[str]:
+    return SEGMENT.findall(word)[:-1]
 
 
 def _shared(segment: str) -> bool:
     return len(segment) <= LONGEST and not segment.startswith(SPACE + SPACE) and segment != SPACE
 
 
-def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = False) -> DataFrame:
-    """One row per document: its id as ``doc_id``, ``n_tokens`` and ``token_ids``, and with ``keep_text`` its ``text``.
+def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", check: bool = False) -> DataFrame:
+    """One row per document: its id as ``doc_id``, ``n_tokens`` and ``token_ids``.
 
     The ids are those of the ``sentencepiece`` library for the byte-pair model
     ``model_file``, a file that every executor has. Null and empty texts have no ids.
-    Rows that repeat are all returned.
+    Rows that repeat are all returned. ``check`` adds ``decodes``: whether the ids
+    give the text again. The library has one character for a space and its own sign
+    for it, so these two count as equal.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"), F.spark_partition_id().alias("block"))
+    docs = docs.select(F.spark_partition_id().alias("block"), F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
     def different(batches):
-        seen, block = set(), None
+        words, seen = set(), set()
         for batch in batches:
-            new = set()
-            for text, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                new.update(_segments(text or ""))
-            new = [x for x in new - seen if _shared(x)]
-            seen.update(new)
-            yield pa.RecordBatch.from_arrays([pa.array(new, pa.string()), pa.array([block] * len(new), pa.int32())], names=["segment", "block"])
-
-    blocks = docs.select("text", "block").mapInArrow(different, "segment string, block int")
-    words = stored(blocks.groupBy("segment").agg(F.collect_list("block").alias("blocks")), "segments")
-    known = words.join(encode_segments(words, _pieces(spark, model_file)), "segment").select(F.explode("blocks").alias("block"), "pieces")
-
-    def encode(texts: pa.Table, pieces: pa.Table) -> pa.Table:
-        ids_of = _lookup(model_file, pieces.column("pieces").to_pylist())
-        ids = [[i for segment in _segments(text or "") for i in ids_of[segment]] for text in texts.column("text").to_pylist()]
-        columns = [texts.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
-        names = ["doc_id", "n_tokens", "token_ids"]
-        return pa.table([*columns, texts.column("text")] if keep_text else columns, names=[*names, "text"] if keep_text else names)
-
-    schema = "doc_id bigint, n_tokens bigint, token_ids array<int>" + ", text string" * keep_text
-    return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(encode, schema)
-
-
-def _lookup(model_file: str, known: list[list[str]]) -> dict[str, list[int]]:
-    """Ids by segment, from the pieces of the known ones; characters without piece become bytes."""
-    model = _processor(model_file)
-    first_byte, unknown = model.piece_to_id("<0x00>"), model.unk_id()
-
-    def ids(pieces: list[str]) -> list[int]:
-        found = []
-        for piece in pieces:
-            number = model.piece_to_id(piece)
-            found += [first_byte + b for b in piece.encode()] if number == unknown else [number]
-        return found
-
-    class Ids(dict):
-        def __missing__(self, segment: str) -> list[int]:
+            for block in batch.column(0).unique():
+                new = set()
+                for text in batch.filter(pc.equal(batch.column(0), block)).column(1):
+                    new.update(_words(text.as_py()))
+                new -= words
+                words |= new
+                segments = {x for word in new for x in _segments(word) if _shared(x)} - seen
+                seen |= segments
+                yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(block, len(segments))], names=["segment", "block"])
+
+    blocks = docs.select("block", "text").mapInArrow(different, "segment string, block int")
+    segments = stored(blocks.groupBy("segment").agg(F.collect_list("block").alias("blocks")), "segments")
+    known = segments.join(encode_segments(segments, _pieces(spark, model_file)), "segment")
+    known = known.select(F.explode("blocks").alias("block"), F.concat_ws(" ", "pieces").alias("pieces"), F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    # Each block's pieces come before its texts, so a task holds one block's pieces and streams the texts.
+    rows = known.union(docs.select("block", F.lit(None).cast("string"), "doc_id", "text"))
+    rows = rows.repartition("block").sortWithinPartitions("block", F.col("pieces").isNull())
+
+    def encode(batches):
+        ids_of, current = _Ids(model_file), None
+        for batch in batches:
+            for block in batch.column(0).unique():
+                part = batch.filter(pc.equal(batch.column(0), block))
+                if block != current:
+                    ids_of.clear()
+                    current = block
+                ids_of.learn(part.column(1).drop_null())
+                texts = part.filter(pc.is_null(part.column(1)))
+                for first in range(0, len(texts), ROWS):
+                    yield encoded(texts.slice(first, ROWS), ids_of)
+
+    def encoded(texts: pa.RecordBatch, ids_of: _Ids) -> pa.RecordBatch:
+        ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, _words(text.as_py()))), np.int32) for text in texts.column(3)]
+        ends = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(ids)))
+        columns = {"doc_id": texts.column(2), "n_tokens": pa.array(np.diff(ends)), "token_ids": lists}
+        if check:
+            columns["decodes"] = pa.array([ids_of.model.decode(x.tolist()) == (text.as_py() or "").replace(SPACE, " ") for x, text in zip(ids, texts.column(3))])
+        return pa.RecordBatch.from_pydict(columns)
+
+    return rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, token_ids array<int>" + ", decodes boolean" * check)
+
+
+class _Ids(dict):
+    """Ids of segments and words, as the bytes of 32-bit integers; characters without piece become bytes."""
+
+    def __init__(self, model_file: str):
+        super().__init__()
+        self.model = _processor(model_file)
+        self.number = {self.model.id_to_piece(i): i for i in range(self.model.get_piece_size())}
+        self.first_byte = self.model.piece_to_id("<0x00>")
+
+    def learn(self, encoded: Iterable[pa.StringScalar]) -> None:
+        """Take segments as their pieces with a space between them."""
+        for pieces in encoded:
+            pieces = pieces.as_py()
+            ids = []
+            for piece in pieces.split(" "):
+                ids += [self.number[piece]] if piece in self.number else [self.first_byte + b for b in piece.encode()]
+            self[pieces.replace(" ", "")] = np.array(ids, np.int32).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        segments = _segments(word)
+        if len(segments) > 1:
+            self[word] = b"".join(map(self.__getitem__, segments))
+        else:
             # The library puts a space before a text; a line feed takes it, as no piece has one.
-            self[segment] = model.encode("\n" + segment.replace(SPACE, " "))[2:]
-            return self[segment]
-
-    return Ids(("".join(pieces), ids(pieces)) for pieces in known)
+            self[word] = np.array(self.model.encode("\n" + word.replace(SPACE, " "))[2:], np.int32).tobytes()
+        return self[word]
 
 
 def decode_ids(encoded: DataFrame, model_file: str, column: str = "token_ids") -> DataFrame:
@@ -139,6 +181,6 @@ def decode_ids(encoded: DataFrame, model_file: str, column: str = "token_ids") -
     @F.pandas_udf("string")
     def decoded(ids):
         model = _processor(model_file)
-        return ids.map(lambda x: None if x is None else model.decode([int(i) for i in x]))
+        return ids.map(lambda x: None if x is None else model.decode(x.tolist()))
 
     return encoded.withColumn("decoded", decoded(column))

@@ -13,7 +13,7 @@ from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.line_dedup import dedup_lines
-from tarmac.llm.pieces import decode_ids, encode_texts
+from tarmac.llm.pieces import encode_texts
 from tarmac.llm.quality import judge_quality
 from tarmac.llm.secrets import find_candidates, judge_findings, train_forest
 from tarmac.llm.storage import stored
@@ -102,6 +102,4 @@ def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(_table(spark, tables_dir, "documents"), model_file, keep_text=True)
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
-    return decode_ids(encoded, model_file).select("doc_id", "n_tokens", "token_ids", same.alias("decodes"))
+    return encode_texts(_table(spark, tables_dir, "documents"), model_file, check=True)

@@ -16,13 +16,15 @@ def test_ids_equal_the_library(spark):
     r = random.Random(9)
     letters = "theandingrsionbl"
     made_up = [" ".join("".join(r.choices(letters, k=r.randrange(1, 14))) for _ in range(40)) for _ in range(60)]
-    rows = list(enumerate([*TEXTS, *made_up, "word " * 30_000])) + [(None, "no id"), (3, "again"), (3, "again")]
+    rows = list(enumerate([*TEXTS, *made_up, "word " * 30_000])) + [(None, "no id"), (900, "again"), (900, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     model = SentencePieceProcessor(model_file=FILE)
-    got = decode_ids(encode_texts(docs, FILE, keep_text=True), FILE).collect()
-    assert sorted((x.doc_id or -1, x.text or "") for x in got) == sorted((i or -1, t or "") for i, t in rows)
+    texts = {i: t or "" for i, t in rows}
+    got = decode_ids(encode_texts(docs, FILE, check=True), FILE).collect()
+    assert sorted(x.doc_id or -1 for x in got) == sorted(i or -1 for i, _ in rows)
     for x in got:
-        assert x.token_ids == model.encode(x.text or ""), x.text
+        text = texts[x.doc_id]
+        assert x.token_ids == model.encode(text), text
         assert x.n_tokens == len(x.token_ids)
-        assert x.decoded == (x.text or "").replace("▁", " ")
+        assert x.decodes and x.decoded == text.replace("▁", " ")
     assert encode_texts(docs.limit(0), FILE).count() == 0
