@@ -3,22 +3,20 @@
 Model (per series): ``y/scale = Xβ + ε`` with the design terms of
 :mod:`tarmac.functions.terms`, plus optional holiday indicators, conditional
 seasonalities and standardised outside drivers. Coefficients get Gaussian
-priors, so the fit is the ridge solve
+priors, so the fit is a series of ridge solves,
+where rows far from the previous solve weigh less (Huber weights ``W``):
 
-    (XᵀX + σ²·diag(1/s²)) β = Xᵀy
+    (XᵀWX + σ²·diag(1/s²)) β = XᵀWy
 
-done twice: first with σ² the variance of the scaled values, then with the
-first solve's mean squared residual. Both solves need only ``XᵀX``, ``Xᵀy``
-and ``yᵀy``, so no task ever holds a whole series:
+Each solve needs only such sums, so no task ever holds a whole series:
 
-1. one grouped aggregate gives each series' span and scale;
+1. one grouped aggregate gives each series' span, scale and median;
 2. training rows are spread over (series, bucket) partitions, where a
    series gets one bucket per ``rows_per_bucket`` rows, so a hot series is
    split across many tasks;
 3. ``mapInPandas`` turns each partition into per-series partial sums;
-4. the partial sums are exploded into cells and summed by a Spark aggregate
-   (partially aggregated before the shuffle);
-5. a second ``mapInPandas`` solves the small system of each series.
+4. a second ``mapInPandas`` adds a series' few partial sums and solves its
+   small system; the next pass joins the coefficients to the plain rows.
 
 The model table has one row per series; scoring is a join of the grid to the
 model rows and a dot product in built-in array functions, so prediction never
@@ -50,6 +48,10 @@ from tarmac.functions.terms import (
 from tarmac.operators.common import join_on_keys, key_list
 
 SIGMA2_FLOOR = 1e-10
+#: Distance from the fit, in deviations, from which a row's weight falls.
+HUBER = 1.345
+#: Mean square of a normal value that is limited to ``HUBER``.
+HUBER_VARIANCE = 1 - 2 * (HUBER * NormalDist().pdf(HUBER) + (1 - HUBER**2) * (1 - NormalDist().cdf(HUBER)))
 
 # Functions of this module run in Python workers; shipping them by value means
 # executors need no installed copy of the package.
@@ -196,7 +198,8 @@ def series_spans(series: DataFrame, keys: Sequence[str], spec: ModelSpec, ds: st
         F.count_if(has_y).alias("n_rows"),
         F.min(F.when(has_y, ds_i)).alias("first_ds"),
         F.max(F.when(has_y, ds_i)).alias("last_ds"),
-        F.max(F.when(has_y, F.abs(F.col(y).cast("double")))).alias("_ymax"),
+        F.median(F.when(has_y, F.col(y).cast("double"))).alias("_median"),
+        F.median(F.when(has_y & (F.col(y) != 0), F.abs(F.col(y).cast("double")))).alias("_size"),
     ]
     for r in spec.regressors:
         v = F.when(has_y, F.coalesce(F.col(r).cast("double"), F.lit(0.0)))
@@ -214,7 +217,7 @@ def series_spans(series: DataFrame, keys: Sequence[str], spec: ModelSpec, ds: st
     ])
     return spans.select(
         *keys, "n_rows", "first_ds", "last_ds",
-        F.when(F.coalesce(F.col("_ymax"), F.lit(0.0)) > 0, F.col("_ymax")).otherwise(F.lit(1.0)).alias("y_scale"),
+        F.coalesce("_size", F.lit(1.0)).alias("y_scale"), "_median",
         yearly_on.alias("yearly_on"),
         reg_mean.cast("array<double>").alias("reg_mean"), reg_std.cast("array<double>").alias("reg_std"),
         (F.col("first_ds") < F.col("last_ds")).alias("_fit"),
@@ -222,24 +225,20 @@ def series_spans(series: DataFrame, keys: Sequence[str], spec: ModelSpec, ds: st
 
 
 def _partial_sums_fn(keys: list[str], p: int):
-    """Per-partition normal-equation sums of each series: upper(XᵀX) ++ Xᵀy ++ [yᵀy, n]."""
+    """Weighted normal-equation sums of each series and bucket: upper(XᵀWX) ++ XᵀWy ++ [n, limited squares]."""
     iu = np.triu_indices(p)
 
     def run(batches):
         acc: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, g in pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]:
-                key = key if isinstance(key, tuple) else (key,)
+            for key, g in pdf.groupby([*keys, "_bucket"], dropna=False, sort=False):
                 x = np.stack(g["_x"].to_numpy())
-                yv = g["_ys"].to_numpy(dtype=float)
-                part = np.concatenate([(x.T @ x)[iu], x.T @ yv, [yv @ yv, float(len(yv))]])
-                prev = acc.get(key)
-                acc[key] = part if prev is None else prev + part
+                r, limit = np.abs(g["_r"].to_numpy(dtype=float)), HUBER * g["_s"].to_numpy(dtype=float)
+                xw = x * np.where(r > limit, limit / np.maximum(r, limit), 1.0)[:, None]
+                part = np.concatenate([(x.T @ xw)[iu], xw.T @ g["_ys"].to_numpy(dtype=float), [len(g), (np.minimum(r, limit) ** 2).sum()]])
+                acc[key] = part if key not in acc else acc[key] + part
         if acc:
-            rows = [list(k) + [v] for k, v in acc.items()]
-            yield pd.DataFrame(rows, columns=keys + ["_stats"])
+            yield pd.DataFrame([[*k, v] for k, v in acc.items()], columns=[*keys, "_bucket", "_stats"])
 
     return run
 
@@ -248,39 +247,23 @@ def _solve_fn(keys: list[str], spec: ModelSpec, p: int):
     prior_precision = 1.0 / spec.prior_scales() ** 2
     iu = np.triu_indices(p)
     m = len(iu[0])
-    knot_slice = slice(2, 2 + spec.n_knots)
 
-    def solve(a, b, s2):
+    def solve(parts):
+        v = np.sum([np.asarray(x["_stats"], dtype=float) for x in parts], axis=0)
+        a = np.zeros((p, p))
+        a[iu] = v[:m]
+        a += np.triu(a, 1).T
+        s2 = max(v[m + p + 1] / (v[m + p] * HUBER_VARIANCE), SIGMA2_FLOOR)
         lhs = a + s2 * np.diag(prior_precision)
         try:
-            return np.linalg.solve(lhs, b)
+            return np.linalg.solve(lhs, v[m:m + p]).tolist(), math.sqrt(s2)
         except np.linalg.LinAlgError:
-            return np.linalg.lstsq(lhs, b, rcond=None)[0]
+            return np.linalg.lstsq(lhs, v[m:m + p], rcond=None)[0].tolist(), math.sqrt(s2)
 
     def run(batches):
         for pdf in batches:
-            out_coef, out_s2 = [], []
-            for stats in pdf["_stats"]:
-                v = np.asarray(stats, dtype=float)
-                a = np.zeros((p, p))
-                a[iu] = v[:m]
-                a = a + np.triu(a, 1).T
-                b, yty, n = v[m:m + p], v[m + p], v[m + p + 1]
-                mean = b[0] / n
-                s2 = max(yty / n - mean * mean, SIGMA2_FLOOR)
-                beta = solve(a, b, s2)
-                rss = yty - 2.0 * beta @ b + beta @ a @ beta
-                s2 = max(rss / n, SIGMA2_FLOOR)
-                beta = solve(a, b, s2)
-                rss = yty - 2.0 * beta @ b + beta @ a @ beta
-                out_coef.append(beta.tolist())
-                out_s2.append(max(rss / n, SIGMA2_FLOOR))
-            res = pdf[keys].copy()
-            res["coefficients"] = out_coef
-            res["sigma2_scaled"] = out_s2
-            knot = [float(np.mean(np.abs(np.asarray(c)[knot_slice]))) if spec.n_knots else 0.0 for c in out_coef]
-            res["knot_rate"] = knot
-            yield res
+            solved = [solve(parts) for parts in pdf["_parts"]]
+            yield pdf[keys].assign(coefficients=[c for c, _ in solved], _s=[s for _, s in solved])
 
     return run
 
@@ -289,44 +272,35 @@ def _dot(x: Column, beta: Column) -> Column:
     return F.aggregate(F.zip_with(x, beta, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _normal_sums(design: DataFrame, keys: list[str], key_fields: list, p: int) -> DataFrame:
-    """Per series: upper(XᵀX) ++ Xᵀy ++ [yᵀy, n], summed over all its rows.
+def _residual(spec: ModelSpec) -> list[Column]:
+    """The design row ``_x``, the scaled value ``_ys`` and its distance ``_r`` from the fitted one."""
+    x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"), F.col("reg_mean"), F.col("reg_std"))
+    ys = F.col("_y") / F.col("y_scale")
+    return [x.alias("_x"), ys.alias("_ys"), (ys - _dot(x, F.col("coefficients"))).alias("_r")]
 
-    Partial sums are built per partition in NumPy, then exploded into cells
-    and added by a partially-aggregated Spark ``sum``, so even a series
-    spread over thousands of partitions is combined in parallel.
-    """
-    partial_schema = T.StructType(key_fields + [T.StructField("_stats", T.ArrayType(T.DoubleType()))])
-    partials = design.mapInPandas(_partial_sums_fn(keys, p), partial_schema)
-    cells = partials.select(*keys, F.posexplode("_stats").alias("_i", "_v")).groupBy(*keys, "_i").agg(
-        F.sum("_v").alias("_v")
-    )
-    return cells.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", "_v"))).alias("_cells")).select(
-        *keys, F.transform("_cells", lambda c: c["_v"]).alias("_stats")
-    )
 
-
-def _solve(summed: DataFrame, keys: list[str], key_fields: list, spec: ModelSpec) -> DataFrame:
-    solved_schema = T.StructType(key_fields + [
-        T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-        T.StructField("sigma2_scaled", T.DoubleType()),
-        T.StructField("knot_rate", T.DoubleType()),
-    ])
-    return summed.mapInPandas(_solve_fn(keys, spec, spec.n_terms), solved_schema)
+def _refit(fitted: DataFrame, keys: list[str], key_fields: list, spec: ModelSpec) -> DataFrame:
+    """(keys, coefficients, _s) of the next pass; only each series' few sums are shuffled."""
+    parts_schema = T.StructType([*key_fields, T.StructField("_bucket", T.LongType()), T.StructField("_stats", T.ArrayType(T.DoubleType()))])
+    rows = fitted.select(*keys, "_bucket", *_residual(spec), "_s")
+    parts = rows.mapInPandas(_partial_sums_fn(keys, spec.n_terms), parts_schema)
+    parts = parts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_bucket", "_stats"))).alias("_parts"))
+    solved_schema = T.StructType([*key_fields, T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("_s", T.DoubleType())])
+    return parts.mapInPandas(_solve_fn(keys, spec, spec.n_terms), solved_schema)
 
 
 def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = HOURLY, ds: str = "ds",
                y: str = "y", trained_at: Column | None = None, rows_per_bucket: int = 1_000_000,
-               clip_passes: int = 1, clip_sigmas: float = 5.0) -> DataFrame:
+               passes: int = 6) -> DataFrame:
     """Fit one model per series; one model-table row per series key.
 
     ``status`` is ``'ok'`` for series with at least two distinct training
-    times and ``'failed'`` otherwise (a row, not a job failure). Null ``y``
-    rows are ignored. Each of ``clip_passes`` refits leaves out training rows
-    whose residual exceeds ``clip_sigmas`` residual deviations of the previous
-    fit, so isolated spikes (a counter glitch reporting 100,000 passengers)
-    neither bend the curve nor widen every interval. The result is
-    deterministic for a given input.
+    times and ``'failed'`` otherwise (a row, not a job failure). Every row with
+    a value counts, null ``y`` rows are ignored. Starting from the median, each of
+    ``passes`` solves weighs rows by their distance from the previous fit (Huber
+    weights), so isolated spikes (a counter glitch reporting 100,000 passengers)
+    hardly bend the curve. Intervals hold the share ``spec.interval`` of all
+    training rows. The coefficients are the same for the same input.
     """
     keys = key_list(keys)
     single = not keys
@@ -335,29 +309,29 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
         keys = ["_series"]
     ds_type = series.schema[ds].dataType
     spans = series_spans(series, keys, spec, ds, y)
-    fit_spans = spans.where("_fit").withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(rows_per_bucket))).cast("int")
-    )
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(rows_per_bucket)))
+    fit_spans = spans.where("_fit").select(*keys, "first_ds", "last_ds", "y_scale", "_median", "yearly_on", "reg_mean", "reg_std", buckets.alias("_buckets"))
     ds_i = _instant(F.col(ds), ds_type)
     cols = [*keys, ds_i.alias("_ds"), F.col(y).cast("double").alias("_y")]
     cols += [F.col(c) for c in {spec.holiday_col} if spec.holidays]
     cols += [F.col(s.condition) for s in spec.seasonalities if s.condition]
     cols += [F.col(r) for r in spec.regressors]
     train = series.select(*cols).where(F.col("_y").isNotNull() & ~F.isnan("_y"))
-    train = join_on_keys(train, fit_spans.select(*keys, "first_ds", "last_ds", "y_scale", "yearly_on",
-                                                 "reg_mean", "reg_std", "_buckets"), keys)
-    bucket = F.pmod(F.xxhash64("_ds"), F.col("_buckets"))
-    train = train.repartition(*[F.col(k) for k in keys], bucket)
-    x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"),
-                      F.col("reg_mean"), F.col("reg_std"))
-    design = train.select(*keys, x.alias("_x"), (F.col("_y") / F.col("y_scale")).alias("_ys"))
+    train = join_on_keys(train, fit_spans, keys).withColumn("_bucket", F.pmod(F.xxhash64("_ds"), F.col("_buckets")).cast("bigint"))
+    # In one order, so that the sums don't depend on the shuffle.
+    train = train.repartition(*keys, "_bucket").sortWithinPartitions(*keys, "_bucket", "_ds", "_y")
     key_fields = [series.schema[k] for k in keys]
-    solved = _solve(_normal_sums(design, keys, key_fields, spec.n_terms), keys, key_fields, spec)
-    for _ in range(clip_passes):
-        fitted = join_on_keys(design, solved.select(*keys, "coefficients", "sigma2_scaled"), keys)
-        resid = F.col("_ys") - _dot(F.col("_x"), F.col("coefficients"))
-        kept = fitted.where(F.abs(resid) <= F.lit(clip_sigmas) * F.sqrt("sigma2_scaled")).select(*keys, "_x", "_ys")
-        solved = _solve(_normal_sums(kept, keys, key_fields, spec.n_terms), keys, key_fields, spec)
+    level = F.array((F.col("_median") / F.col("y_scale")), *[F.lit(0.0)] * (spec.n_terms - 1))
+    fitted = train.withColumns({"coefficients": level, "_s": F.lit(1.0)})
+    for _ in range(passes):
+        solved = _refit(fitted, keys, key_fields, spec)
+        fitted = join_on_keys(train, solved, keys)
+    widest = F.percentile_approx(F.abs("_r"), F.lit(spec.interval), F.lit(10_000))
+    sigma = fitted.select(*keys, "coefficients", *_residual(spec)).groupBy(*keys).agg(
+        F.first("coefficients").alias("coefficients"), F.greatest(F.pow(widest / F.lit(spec.z), 2), F.lit(SIGMA2_FLOOR)).alias("sigma2_scaled"))
+    knots = F.slice("coefficients", 3, spec.n_knots) if spec.n_knots else F.array(F.lit(0.0))
+    rate = F.aggregate(knots, F.lit(0.0), lambda total, c: total + F.abs(c)) / F.lit(max(spec.n_knots, 1))
+    solved = sigma.withColumn("knot_rate", rate)
     models = join_on_keys(spans, solved, keys, "left")
     clock = trained_at if trained_at is not None else F.current_timestamp()
     out = models.select(

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.forecast import HOURLY, fit_models, future_grid, predict
+from tarmac.session import checkpoint_dir
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -59,31 +60,29 @@ def design_matrix(ds: pd.Series, first: pd.Timestamp, last: pd.Timestamp, yearly
     return np.column_stack(cols)
 
 
-def ridge_fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Two ridge solves: prior weight from the variance of y, then from the first fit's residuals."""
+def huber_fit(x: np.ndarray, y: np.ndarray, passes: int) -> tuple[np.ndarray, float]:
+    """Ridge solves with Huber weights from the median on, and the deviation that covers 95% of all rows."""
     precision = 1.0 / HOURLY.prior_scales() ** 2
-    s2 = max(float(np.var(y)), 1e-10)
-    for _ in range(2):
-        beta = np.linalg.solve(x.T @ x + s2 * np.diag(precision), x.T @ y)
-        s2 = max(float(np.mean((y - x @ beta) ** 2)), 1e-10)
-    return beta, s2
-
-
-def brute_force(pdf: pd.DataFrame, clip_passes: int) -> dict[str, tuple[np.ndarray, float, float]]:
+    k, normal = 1.345, np.random.default_rng(0).normal(size=4_000_000)
+    share = np.mean(np.minimum(np.abs(normal), k) ** 2)
+    beta, s = np.append(np.median(y), np.zeros(x.shape[1] - 1)), 1.0
+    for _ in range(passes):
+        r = np.abs(y - x @ beta)
+        w = np.minimum(1.0, k * s / np.maximum(r, 1e-300))
+        s = math.sqrt(np.mean(np.minimum(r, k * s) ** 2) / share)
+        beta = np.linalg.solve(x.T @ (x * w[:, None]) + s * s * np.diag(precision), x.T @ (w * y))
+    return beta, (np.quantile(np.abs(y - x @ beta), 0.95) / 1.959963984540054) ** 2
+
+
+def brute_force(pdf: pd.DataFrame, passes: int) -> dict[str, tuple[np.ndarray, float, float]]:
     out = {}
     for counter, g in pdf.groupby("counter_id"):
         g = g[g["y"].notna()].sort_values("ds")
         first, last = g["ds"].min(), g["ds"].max()
         if first == last:
             continue
-        scale = float(g["y"].abs().max())
-        x = design_matrix(g["ds"], first, last, False)
-        y = g["y"].to_numpy() / scale
-        beta, s2 = ridge_fit(x, y)
-        for _ in range(clip_passes):
-            keep = np.abs(y - x @ beta) <= 5.0 * math.sqrt(s2)
-            beta, s2 = ridge_fit(x[keep], y[keep])
-        out[counter] = (beta, s2, scale)
+        scale = float(g["y"].abs().median())
+        out[counter] = (*huber_fit(design_matrix(g["ds"], first, last, False), g["y"].to_numpy() / scale, passes), scale)
     return out
 
 
@@ -93,18 +92,18 @@ def local(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
-@pytest.mark.parametrize("clip_passes", [0, 1])
-def test_fit_matches_numpy(spark, history, clip_passes):
-    models = fit_models(history, "counter_id", clip_passes=clip_passes, rows_per_bucket=97).toPandas()
-    expected = brute_force(local(history.toPandas()), clip_passes)
+@pytest.mark.parametrize("passes", [1, 6])
+def test_fit_matches_numpy(spark, history, passes):
+    models = fit_models(history, "counter_id", passes=passes, rows_per_bucket=97).toPandas()
+    expected = brute_force(local(history.toPandas()), passes)
     by_key = models.set_index("counter_id")
     assert by_key.loc["C", "status"] == "failed"
     assert by_key.loc["A", "n_rows"] == 24 * 35
     for counter, (beta, s2, scale) in expected.items():
         row = by_key.loc[counter]
         assert row["status"] == "ok"
-        np.testing.assert_allclose(np.asarray(row["coefficients"]), beta, rtol=1e-6, atol=1e-8)
-        assert row["sigma2_scaled"] == pytest.approx(s2, rel=1e-6)
+        np.testing.assert_allclose(np.asarray(row["coefficients"]), beta, rtol=1e-3, atol=1e-4)
+        assert row["sigma2_scaled"] == pytest.approx(s2, rel=0.02)
         assert row["y_scale"] == pytest.approx(scale)
 
 
@@ -117,7 +116,7 @@ def test_bucket_split_does_not_change_the_fit(spark, history):
             np.testing.assert_allclose(a.coefficients, b.coefficients, rtol=1e-8, atol=1e-10)
 
 
-def test_clipping_ignores_the_glitch(spark, history):
+def test_weights_limit_the_glitch(spark, history):
     models = fit_models(history, "counter_id").where("counter_id = 'A'")
     grid = future_grid(history.where("counter_id = 'A'"), "counter_id", 0)
     pred = predict(grid, models, "counter_id").where(F.col("ds") == START + timedelta(hours=101)).first()
@@ -127,13 +126,15 @@ def test_clipping_ignores_the_glitch(spark, history):
 
 
 def test_predict_matches_numpy(spark, history):
-    models = fit_models(history, "counter_id", clip_passes=0)
+    checkpoint_dir(spark)
+    models = fit_models(history, "counter_id").checkpoint()
+    fitted = {m.counter_id: m for m in models.where("status = 'ok'").collect()}
     grid = future_grid(history, "counter_id", 24)
     pred = predict(grid, models, "counter_id").toPandas()
-    expected = brute_force(local(history.toPandas()), 0)
     assert set(pred["counter_id"]) == {"A", "B"}
     hist = local(history.toPandas())
-    for counter, (beta, s2, scale) in expected.items():
+    for counter, model in fitted.items():
+        beta, s2, scale = np.asarray(model.coefficients), model.sigma2_scaled, model.y_scale
         g = local(pred[pred["counter_id"] == counter]).sort_values("ds")
         h = hist[(hist["counter_id"] == counter) & hist["y"].notna()]
         first, last = h["ds"].min(), h["ds"].max()
