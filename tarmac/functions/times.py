@@ -44,22 +44,7 @@ def read_feed_time(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the text is null or only white space."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == "")
-
-
-def hour_of(ts: Column | str) -> Column:
-    """The hour an instant falls in (UTC session clock)."""
-    return F.date_trunc("hour", _col(ts))
-
-
-def as_utc_instant(ts: Column | str) -> Column:
-    """A naive UTC wall-clock time (``TIMESTAMP_NTZ``) as an instant."""
-    return _col(ts).cast("timestamp")
-
-
-def as_utc_wall_clock(ts: Column | str) -> Column:
-    """An instant as its UTC wall-clock time (``TIMESTAMP_NTZ``)."""
-    return _col(ts).cast("timestamp_ntz")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
@@ -76,12 +61,6 @@ def local_date(ts: Column | str, tz: str = "America/New_York") -> Column:
     return F.to_date(F.from_utc_timestamp(_col(ts), tz))
 
 
-def utc_weekday_hour_slot(ts: Column | str) -> Column:
-    """Hour of week in UTC: weekday·24 + hour, Monday 0, so 0..167."""
-    ts = _col(ts)
-    return (F.weekday(ts) * 24 + F.hour(ts)).cast("int")
-
-
 def instant_literal(value: str) -> Column:
     """A fixed clock such as ``'2026-07-02T00:00:00Z'`` as a ``TIMESTAMP`` literal."""
     return read_feed_time(F.lit(value))

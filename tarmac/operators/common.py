@@ -64,19 +64,3 @@ def distinct_except(df: DataFrame, ignore: Sequence[str] = ("received_at",)) ->
     """Rows equal in every column except ``ignore`` count once (the first column set wins)."""
     cols = [c for c in df.columns if c not in set(ignore)]
     return df.select(*cols).distinct()
-
-
-def first_present(*cols: Column) -> Column:
-    return F.coalesce(*cols)
-
-
-def broadcast_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a dimension for broadcast after checking it is small.
-
-    Dimensions such as terminals and checkpoints are fixed lists; the check
-    (a bounded ``limit().count()``) makes sure a mis-sized input falls back to
-    a shuffle join instead of flooding every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import read_feed_time
-from tarmac.operators.common import broadcast_dimension
 
 
 def enrich_dimensions(checkpoints: DataFrame, terminals: DataFrame, checkpoint_dim: DataFrame) -> DataFrame:
     """Every reading with terminal name, gates, checkpoint type and typical wait, plus match flags."""
-    term = broadcast_dimension(terminals.select(
+    term = (terminals.select(
         F.col("id").alias("_tid"), F.col("name").alias("terminal_name"), "total_gates"
     ))
-    chk = broadcast_dimension(checkpoint_dim.select(
+    chk = (checkpoint_dim.select(
         F.col("id").alias("_cid"), F.col("type").alias("checkpoint_type"), "typical_wait_time_minutes"
     ))
     out = checkpoints.join(term, F.col("terminal") == F.col("_tid"), "left").join(
@@ -55,7 +54,7 @@ def unknown_dimension_ids(checkpoints: DataFrame, terminals: DataFrame, checkpoi
         checkpoint_dim.select(F.lit("checkpoint").alias("_col"), F.col("id").alias("_id"))
     )
     unknown = values.join(
-        broadcast_dimension(known),
+        known,
         (F.col("column_name") == F.col("_col")) & (F.col("value") == F.col("_id")),
         "left_anti",
     )
@@ -67,7 +66,7 @@ def unknown_dimension_ids(checkpoints: DataFrame, terminals: DataFrame, checkpoi
 
 def wait_vs_typical(hourly_load: DataFrame, checkpoint_dim: DataFrame, over_ratio: float = 1.5) -> DataFrame:
     """Hourly weighted mean wait beside the checkpoint's typical wait; ``over`` at ``over_ratio`` or more."""
-    dim = broadcast_dimension(checkpoint_dim.select(F.col("id").alias("_cid"), F.col("typical_wait_time_minutes").alias("typical")))
+    dim = (checkpoint_dim.select(F.col("id").alias("_cid"), F.col("typical_wait_time_minutes").alias("typical")))
     out = hourly_load.join(dim, F.col("checkpoint") == F.col("_cid"), "inner")
     ratio = F.when((F.col("typical") != 0) & F.col("mean_wait").isNotNull(), F.col("mean_wait") / F.col("typical"))
     return out.select(

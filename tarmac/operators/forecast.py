@@ -14,9 +14,9 @@ Each solve needs only such sums, so no task ever holds a whole series:
 2. training rows are spread over (series, bucket) partitions, where a
    series gets one bucket per ``rows_per_bucket`` rows, so a hot series is
    split across many tasks;
-3. ``mapInPandas`` turns each partition into per-series partial sums;
-4. a second ``mapInPandas`` adds a series' few partial sums and solves its
-   small system; the next pass joins the coefficients to the plain rows.
+3. ``mapInArrow`` turns each partition into per-series partial sums;
+4. ``mapInPandas`` adds a series' few partial sums and solves its
+   small system; the next pass joins the coefficients to the rows.
 
 The model table has one row per series; scoring is a join of the grid to the
 model rows and a dot product in built-in array functions, so prediction never
@@ -35,7 +35,7 @@ from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ from tarmac.functions.terms import (
     days_since_epoch, fourier_terms, hinge_terms,
 )
 from tarmac.operators.common import join_on_keys, key_list
+from tarmac.session import work_dir
 
 SIGMA2_FLOOR = 1e-10
 #: Distance from the fit, in deviations, from which a row's weight falls.
@@ -75,15 +76,15 @@ class ModelSpec:
     ``yearly='auto'`` turns yearly terms on only for series whose training
     span reaches ``yearly_min_span_days``; a series below it keeps the yearly
     columns at zero, so every model has one layout. ``phase_tz`` is the clock
-    of the seasonal phase (UTC when None). ``holidays`` are the holiday names
-    whose indicator columns the frame carries in ``holiday_col``.
+    of the seasonal phase (UTC when None). ``holidays`` are the names or
+    numbers that the frame lists in ``holiday_col`` on their dates.
     """
 
     daily: bool = True
     weekly: bool = True
     yearly: str | bool = "auto"
     extra: tuple[Seasonality, ...] = ()
-    holidays: tuple[str, ...] = ()
+    holidays: tuple[int | str, ...] = ()
     holiday_col: str = "holiday_names"
     regressors: tuple[str, ...] = ()
     n_knots: int = N_KNOTS
@@ -229,16 +230,24 @@ def _partial_sums_fn(keys: list[str], p: int):
     iu = np.triu_indices(p)
 
     def run(batches):
-        acc: dict = {}
-        for pdf in batches:
-            for key, g in pdf.groupby([*keys, "_bucket"], dropna=False, sort=False):
-                x = np.stack(g["_x"].to_numpy())
-                r, limit = np.abs(g["_r"].to_numpy(dtype=float)), HUBER * g["_s"].to_numpy(dtype=float)
-                xw = x * np.where(r > limit, limit / np.maximum(r, limit), 1.0)[:, None]
-                part = np.concatenate([(x.T @ xw)[iu], xw.T @ g["_ys"].to_numpy(dtype=float), [len(g), (np.minimum(r, limit) ** 2).sum()]])
+        acc, types = {}, None
+        for batch in batches:
+            names = [*keys, "_bucket"]
+            types = [batch.schema.field(k).type for k in names]
+            x = batch.column("_x").flatten().to_numpy().reshape(-1, p)
+            ys, r, s = (batch.column(c).to_numpy() for c in ("_ys", "_r", "_s"))
+            r, limit = np.abs(r), HUBER * s
+            xw = x * np.where(r > limit, limit / np.maximum(r, limit), 1.0)[:, None]
+            squares = np.minimum(r, limit) ** 2
+            group = batch.select(names).to_pandas().groupby(names, dropna=False, sort=False).ngroup().to_numpy()
+            for g in np.unique(group):
+                at = np.flatnonzero(group == g)
+                key = tuple(batch.column(k)[int(at[0])].as_py() for k in names)
+                part = np.concatenate([(x[at].T @ xw[at])[iu], xw[at].T @ ys[at], [len(at), squares[at].sum()]])
                 acc[key] = part if key not in acc else acc[key] + part
         if acc:
-            yield pd.DataFrame([[*k, v] for k, v in acc.items()], columns=[*keys, "_bucket", "_stats"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*acc), types)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(acc.values()), pa.list_(pa.float64()))], names=[*keys, "_bucket", "_stats"])
 
     return run
 
@@ -272,18 +281,22 @@ def _dot(x: Column, beta: Column) -> Column:
     return F.aggregate(F.zip_with(x, beta, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _residual(spec: ModelSpec) -> list[Column]:
-    """The design row ``_x``, the scaled value ``_ys`` and its distance ``_r`` from the fitted one."""
-    x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"), F.col("reg_mean"), F.col("reg_std"))
-    ys = F.col("_y") / F.col("y_scale")
-    return [x.alias("_x"), ys.alias("_ys"), (ys - _dot(x, F.col("coefficients"))).alias("_r")]
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from the shared folder, so that its size is known and small tables are broadcast."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_residual(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_r", F.col("_ys") - _dot(F.col("_x"), F.col("coefficients")))
 
 
 def _refit(fitted: DataFrame, keys: list[str], key_fields: list, spec: ModelSpec) -> DataFrame:
     """(keys, coefficients, _s) of the next pass; only each series' few sums are shuffled."""
     parts_schema = T.StructType([*key_fields, T.StructField("_bucket", T.LongType()), T.StructField("_stats", T.ArrayType(T.DoubleType()))])
-    rows = fitted.select(*keys, "_bucket", *_residual(spec), "_s")
-    parts = rows.mapInPandas(_partial_sums_fn(keys, spec.n_terms), parts_schema)
+    rows = _with_residual(fitted).select(*keys, "_bucket", "_x", "_ys", "_r", "_s")
+    parts = rows.mapInArrow(_partial_sums_fn(keys, spec.n_terms), parts_schema)
     parts = parts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_bucket", "_stats"))).alias("_parts"))
     solved_schema = T.StructType([*key_fields, T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("_s", T.DoubleType())])
     return parts.mapInPandas(_solve_fn(keys, spec, spec.n_terms), solved_schema)
@@ -299,7 +312,8 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     a value counts, null ``y`` rows are ignored. Starting from the median, each of
     ``passes`` solves weighs rows by their distance from the previous fit (Huber
     weights), so isolated spikes (a counter glitch reporting 100,000 passengers)
-    hardly bend the curve. Intervals hold the share ``spec.interval`` of all
+    hardly bend the curve. The rows and each pass's few coefficients are
+    written to the shared folder, so every pass is one scan. Intervals hold the share ``spec.interval`` of all
     training rows. The coefficients are the same for the same input.
     """
     keys = key_list(keys)
@@ -320,14 +334,17 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     train = join_on_keys(train, fit_spans, keys).withColumn("_bucket", F.pmod(F.xxhash64("_ds"), F.col("_buckets")).cast("bigint"))
     # In one order, so that the sums don't depend on the shuffle.
     train = train.repartition(*keys, "_bucket").sortWithinPartitions(*keys, "_bucket", "_ds", "_y")
+    x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"), F.col("reg_mean"), F.col("reg_std"))
+    level = F.col("_median") / F.col("y_scale")
+    train = _written(train.select(*keys, "_bucket", x.alias("_x"), (F.col("_y") / F.col("y_scale")).alias("_ys"), level.alias("_level")), "fit-rows")
     key_fields = [series.schema[k] for k in keys]
-    level = F.array((F.col("_median") / F.col("y_scale")), *[F.lit(0.0)] * (spec.n_terms - 1))
-    fitted = train.withColumns({"coefficients": level, "_s": F.lit(1.0)})
+    start = F.concat(F.array("_level"), F.array_repeat(F.lit(0.0), spec.n_terms - 1))
+    fitted = train.withColumns({"coefficients": start, "_s": F.lit(1.0)})
     for _ in range(passes):
-        solved = _refit(fitted, keys, key_fields, spec)
+        solved = _written(_refit(fitted, keys, key_fields, spec), "fit-pass")
         fitted = join_on_keys(train, solved, keys)
     widest = F.percentile_approx(F.abs("_r"), F.lit(spec.interval), F.lit(10_000))
-    sigma = fitted.select(*keys, "coefficients", *_residual(spec)).groupBy(*keys).agg(
+    sigma = _with_residual(fitted).groupBy(*keys).agg(
         F.first("coefficients").alias("coefficients"), F.greatest(F.pow(widest / F.lit(spec.z), 2), F.lit(SIGMA2_FLOOR)).alias("sigma2_scaled"))
     knots = F.slice("coefficients", 3, spec.n_knots) if spec.n_knots else F.array(F.lit(0.0))
     rate = F.aggregate(knots, F.lit(0.0), lambda total, c: total + F.abs(c)) / F.lit(max(spec.n_knots, 1))

@@ -41,7 +41,7 @@ def stage_of(status: Column) -> Column:
 
 def gate_of(status: Column) -> Column:
     s = F.trim(status)
-    return F.when(F.lower(s).startswith("terminal_gate_"), F.upper(F.substring(s, 15, 1_000)))
+    return F.when(F.lower(s).startswith("terminal_gate_"), F.upper(F.substr(s, F.lit(15))))
 
 
 def movement_events(movements: DataFrame) -> DataFrame:

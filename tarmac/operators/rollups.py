@@ -9,11 +9,13 @@ task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import hours_between, read_feed_time
-from tarmac.operators.common import broadcast_dimension, distinct_except, join_on_keys
+from tarmac.operators.common import distinct_except, join_on_keys
 from tarmac.operators.silver import feed_event_times
 
 
@@ -51,7 +53,7 @@ def terminal_hourly_load(checkpoints: DataFrame, terminals: DataFrame) -> DataFr
         F.coalesce(F.sum("passenger_throughput"), F.lit(0)).cast("bigint").alias("passengers"),
         F.max("wait_time_minutes").alias("max_wait"),
     )
-    dim = broadcast_dimension(terminals.select(F.col("id").alias("_tid"), "name", "total_gates"))
+    dim = (terminals.select(F.col("id").alias("_tid"), "name", "total_gates"))
     out = load.join(dim, load["terminal"] == dim["_tid"], "left")
     return out.select(
         "terminal", "hour", "passengers", "max_wait", "name", "total_gates",
@@ -91,12 +93,10 @@ def late_record_report(feeds: dict[str, DataFrame], late_hours: float = 2.0) ->
 
 
 def feed_freshness(feeds: dict[str, DataFrame], as_of: Column, max_hours_stale: float = 24.0) -> DataFrame:
-    """Per feed: newest readable event, newest landing, event age at ``as_of`` and freshness."""
-    times = None
-    for feed, df in feeds.items():
-        part = feed_event_times(df, feed)
-        times = part if times is None else times.unionByName(part)
-    agg = times.groupBy("feed").agg(
+    """Per feed: newest readable event, newest landing, event age at ``as_of`` and freshness; a feed without records is not fresh."""
+    times = reduce(DataFrame.unionByName, [feed_event_times(df, feed) for feed, df in feeds.items()])
+    names = times.sparkSession.createDataFrame([(feed,) for feed in feeds], "feed string")
+    agg = names.join(times, "feed", "left").groupBy("feed").agg(
         F.max("event_time").alias("newest_event"), F.max("received_at").alias("newest_received")
     )
     age = hours_between(as_of, F.col("newest_event"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import alerts as A
 from tarmac.plans.forecasting import passenger_spikes
 from tarmac.session import work_dir
-from tarmac.sources.sinks import append_table
+from tarmac.sources.sinks import append_table, read_if_exists
 from tarmac.sources.tables import Tables
 
 
@@ -22,12 +22,13 @@ def alert_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combined_alerts(spark: SparkSession, tables_dir: str, alert_table: str | None = None) -> DataFrame:
-    """All alerts in one common table, appended to the alert table that delivery channels read."""
+    """All alerts in one common table; those it lacks are appended to the alert table that delivery channels read."""
     t = Tables(spark, tables_dir)
     alerts = A.combined_alerts(
         passenger_spikes(spark, tables_dir), A.alert_wait_time(t.checkpoint_metrics),
         A.alert_failure_streaks(t.job_runs),
     )
     path = alert_table or work_dir(spark, "alerts")
-    append_table(alerts, path)
+    sent = read_if_exists(spark, path, alerts.schema)
+    append_table(alerts if sent is None else alerts.exceptAll(sent), path)
     return spark.read.schema(alerts.schema).parquet(path)

@@ -9,7 +9,7 @@ executor never forces a refit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.terms import (
@@ -22,7 +22,7 @@ from tarmac.operators import movements as M
 from tarmac.operators import quality as Q
 from tarmac.operators import rollups as R
 from tarmac.operators import series as S
-from tarmac.operators.common import broadcast_dimension, join_on_keys, key_list
+from tarmac.operators.common import join_on_keys, key_list
 from tarmac.plans import REFERENCE_CLOCK
 from tarmac.plans.operations import traffic_series
 from tarmac.session import checkpoint_dir, work_dir
@@ -33,7 +33,6 @@ KEY = "counter_id"
 PERIODS = 72
 HORIZONS = (("short", 24), ("medium", 72), ("long", 168))
 LOCAL_TZ = "America/New_York"
-MAX_HOLIDAY_NAMES = 1_000
 FORECAST_OUT = ["counter_id", "timestamp", "forecast", "lower_bound", "upper_bound"]
 
 
@@ -75,7 +74,7 @@ def forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly series of the history, built once per job.
 
     A forecast job reads its series several times (spans, the fit and its
-    clipping pass, the grid, the last hours). Checkpointing the hourly series,
+    passes, the grid, the last hours). Checkpointing the hourly series,
     which is small next to the raw history, means the history is scanned and
     aggregated once, and a lost executor recomputes from the checkpoint.
     """
@@ -129,6 +128,12 @@ def forecast_frame(spark: SparkSession, tables_dir: str, periods: int = PERIODS,
     return FC.forecast_columns(counter_forecast(spark, tables_dir, periods, series=series)).select(*FORECAST_OUT)
 
 
+def future_forecast(series: DataFrame, periods: int = PERIODS, as_of: str | None = REFERENCE_CLOCK) -> DataFrame:
+    """The forecast of only the ``periods`` hours after each counter's last one."""
+    grid = FC.future_grid(series, KEY, periods).where("is_future")
+    return FC.forecast_columns(FC.predict(grid, fit_counters(series, as_of), KEY)).select(*FORECAST_OUT)
+
+
 def hourly_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """The forecast job: validate input, fit per counter, forecast 72 hours, validate output, export.
@@ -182,38 +187,38 @@ def forecast_interval_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last five forecast rows per counter."""
-    return FC.forecast_tail(forecast_frame(spark, tables_dir), KEY, 5)
+    return FC.forecast_tail(future_forecast(forecast_series(spark, tables_dir)), KEY, 5)
 
 
 # Options ------------------------------------------------------------------
 
 
-def holiday_names(holidays: DataFrame) -> list[str]:
-    """Distinct holiday names of the calendar, sorted; the calendar is a bounded dimension."""
-    names = [r[0] for r in holidays.select("holiday").distinct().limit(MAX_HOLIDAY_NAMES + 1).collect()]
-    if len(names) > MAX_HOLIDAY_NAMES:
-        raise ValueError(f"holiday calendar has more than {MAX_HOLIDAY_NAMES} names")
-    return sorted(n for n in names if n is not None)
+def numbered_holidays(holidays: DataFrame) -> DataFrame:
+    """The calendar's named dates with ``number``, the place of the name among all names, from 0."""
+    names = holidays.select("holiday").where("holiday is not null").distinct()
+    names = names.withColumn("number", F.row_number().over(Window.orderBy("holiday")) - 1)
+    return holidays.join(names, "holiday")
 
 
 def with_holidays(rows: DataFrame, holidays: DataFrame, ds: str = "ds", tz: str = LOCAL_TZ) -> DataFrame:
-    """Add ``holiday_names``: the names of the holidays on the row's local date (empty if none)."""
-    by_date = holidays.groupBy("holiday_date").agg(F.array_sort(F.collect_set("holiday")).alias("_names"))
+    """Add ``holiday_names`` and ``holiday_numbers`` of the holidays on the row's local date (empty if none)."""
+    by_date = holidays.groupBy("holiday_date").agg(
+        F.array_sort(F.collect_set("holiday")).alias("_names"), F.collect_set("number").alias("_numbers"))
     rows = rows.withColumn("_local", local_date(F.col(ds).cast("timestamp"), tz))
-    out = rows.join(broadcast_dimension(by_date), F.col("_local") == F.col("holiday_date"), "left")
-    return out.withColumn("holiday_names", F.coalesce("_names", F.array().cast("array<string>"))).drop(
-        "_local", "holiday_date", "_names"
-    )
+    out = rows.join((by_date), F.col("_local") == F.col("holiday_date"), "left")
+    return out.withColumn("holiday_names", F.coalesce("_names", F.array().cast("array<string>"))).withColumn(
+        "holiday_numbers", F.coalesce("_numbers", F.array().cast("array<int>"))
+    ).drop("_local", "holiday_date", "_names", "_numbers")
 
 
 def forecast_holidays(spark: SparkSession, tables_dir: str, as_of: str = REFERENCE_CLOCK) -> DataFrame:
     """Hourly forecast with one effect per holiday name on its US Eastern dates."""
     t = Tables(spark, tables_dir)
-    names = holiday_names(t.holidays)
-    spec = FC.ModelSpec(holidays=tuple(names))
-    series = with_holidays(forecast_series(spark, tables_dir), t.holidays)
+    holidays = numbered_holidays(t.holidays)
+    spec = FC.ModelSpec(holidays=tuple(range(holidays.select("number").distinct().count())), holiday_col="holiday_numbers")
+    series = with_holidays(forecast_series(spark, tables_dir), holidays)
     models = fit_counters(series, as_of, spec)
-    grid = with_holidays(FC.future_grid(series, KEY, PERIODS), t.holidays)
+    grid = with_holidays(FC.future_grid(series, KEY, PERIODS), holidays)
     pred = FC.predict(grid, models, KEY, spec, keep=("holiday_names",))
     return FC.forecast_columns(pred).select(
         *FORECAST_OUT, F.array_min("holiday_names").alias("holiday")
@@ -321,7 +326,7 @@ def daily_flight_forecast(spark: SparkSession, tables_dir: str, days: int = 14,
         )).alias("_k"),
     ).select("local_date", "_k.kind", "_k.n")
     checkpoint_dir(spark)
-    # One row per day and direction, read by the fit, its clipping pass, the grid and the final join:
+    # One row per day and direction, read by the fit, its passes, the grid and the final join:
     # checkpointed so the movement plan over all events runs once.
     series = grid.join(long, ["local_date", "kind"], "left").select(
         "kind", F.col("local_date").cast("timestamp").alias("ds"),
@@ -410,11 +415,7 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = forecast_series(spark, tables_dir)
-    pred = counter_forecast(spark, tables_dir, series=series)
-    future = FC.forecast_columns(pred).join(
-        series.groupBy(KEY).agg(F.max("ds").alias("_last")), KEY
-    ).where(F.col("timestamp") > F.col("_last"))
-    return A.alert_passenger_spike(future, S.seasonal_baseline(series, KEY), KEY)
+    return A.alert_passenger_spike(future_forecast(series), S.seasonal_baseline(series, KEY), KEY)
 
 
 def alert_passenger_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,6 +448,7 @@ def refresh_forecasts(spark: SparkSession, series: DataFrame, model_path: str, f
     refit = FC.fit_models(join_on_keys(series, due, keys, "left_semi"), keys, trained_at=clock)
     sinks.replace_rows_by_key(spark, refit, model_path, keys)
     current = sinks.read_if_exists(spark, model_path)
+    current = stored if current is None else current
     pred = FC.predict(FC.future_grid(series, keys, periods), current, keys)
     flagged = join_on_keys(pred, due.withColumn("retrained", F.lit(True)), keys, "left")
     run = FC.forecast_columns(flagged).select(

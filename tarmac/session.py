@@ -22,7 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Feed payloads may name a member twice.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

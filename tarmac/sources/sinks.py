@@ -8,7 +8,9 @@ overwrite of the path or partitions it was asked to write.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Timestamps in CSV exports keep microseconds, so a round trip loses nothing.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -46,10 +48,11 @@ def read_forecast_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def export_forecast_parquet(df: DataFrame, path: str, date_col: str = "forecast_date") -> None:
     """Write a forecast as Parquet partitioned by ``date_col``, replacing ``path``.
 
-    Rows are first shuffled by date, so each date folder gets one file rather
-    than one per task; a date holds at most (series × 24) rows.
+    Rows are first gathered by date, so a small date folder gets one file rather
+    than one per task, while a large date is written by several tasks.
     """
-    df.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    gathered = df.hint("rebalance", F.col(date_col))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col).parquet(path)
 
 
 def write_run_partitions(df: DataFrame, path: str, run_col: str = "run_ts", fmt: str = "parquet") -> None:
@@ -80,16 +83,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    from pyspark.errors import AnalysisException
-
+    """The Parquet table at ``path``, or None when there is no such folder or no file in it yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def replace_rows_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], buckets: int = 64,
@@ -100,8 +103,6 @@ def replace_rows_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: l
     partition overwrite); their other rows are carried over. The carried rows
     are checkpointed first, so the write never reads the files it replaces.
     """
-    from pyspark.sql import functions as F
-
     from tarmac.operators.common import join_on_keys
     from tarmac.session import checkpoint_dir
 
@@ -113,6 +114,6 @@ def replace_rows_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: l
         carried = join_on_keys(old.join(touched, bucket_col, "left_semi"), new.select(*keys), keys, "left_anti")
         new = carried.unionByName(new, allowMissingColumns=True).checkpoint()
     (
-        new.repartition(bucket_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        new.hint("rebalance", F.col(bucket_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(bucket_col).parquet(path)
     )
