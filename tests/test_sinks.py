@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.sources import sinks
@@ -72,3 +73,19 @@ def test_replacing_rows_by_key_keeps_other_keys(spark, tmp_path):
     sinks.replace_rows_by_key(spark, update, path, ["k"], buckets=4)
     got = bag(spark.read.parquet(path).select("k", "v"))
     assert got == bag(spark.createDataFrame([("A", 10), ("B", 2), (None, 30)], "k string, v int"))
+
+
+def test_a_second_export_leaves_no_stale_dates(spark, tmp_path):
+    df = forecast(spark, "PC-1", 100.0).withColumn("forecast_date", F.to_date("timestamp"))
+    path = str(tmp_path / "again")
+    sinks.export_forecast_parquet(df, path)
+    sinks.export_forecast_parquet(df.where("forecast_date = '2026-07-01'"), path)
+    assert {r[0] for r in spark.read.parquet(path).select("forecast_date").distinct().collect()} == {date(2026, 7, 1)}
+
+
+def test_missing_table_is_none_and_other_errors_are_raised(spark, tmp_path):
+    assert sinks.read_if_exists(spark, str(tmp_path / "nothing")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        sinks.read_if_exists(spark, str(tmp_path / "broken")).count()
