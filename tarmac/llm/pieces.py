@@ -14,7 +14,8 @@ own parts rank before it, one pass over the edges by rank gives the same pieces.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stored
-
 SPACE = "▁"
 #: Letters or other characters, with the space before them; no piece mixes the two.
 SEGMENT = regex.compile(r"▁*(?:[\p{L}\p{M}]+|[^\p{L}\p{M}▁]+|)", regex.V1)
@@ -34,6 +33,8 @@ LONGEST = 48
 
 #: Texts that are encoded at a time.
 ROWS = 500
+#: Two to this power consecutive rows make a block, whose different words one task holds.
+BLOCK_BITS = 13
 
 
 def _processor(model_file: str):
@@ -65,24 +66,33 @@ def _folded(segment: Column, edges: Column) -> Column:
 
 
 def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(segment, pieces) of the different ``segment`` values, which are not empty."""
+    """(segment, blocks, pieces) of the different ``segment`` values, which are not empty.
+
+    ``blocks`` travels with each segment's first substring, so no join has to bring it back.
+    """
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    words = segments.select("segment").repartition("segment")
-    starts = words.where("length(segment) > 1").select("segment", F.explode(F.expr("sequence(0, length(segment) - 2)")).alias("start"))
-    spans = starts.select("*", F.explode(F.expr(f"sequence(start + 2, least(start + {longest}, length(segment)))")).alias("end"))
-    spans = spans.withColumn("piece", F.substring("segment", F.col("start") + 1, F.col("end") - F.col("start")))
-    edges = spans.join(F.broadcast(pieces), "piece").groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "end"))).alias("edges"))
-    whole = words.join(edges, "segment", "left")
-    return whole.select("segment", F.when(F.col("edges").isNull(), F.split("segment", "")).otherwise(_folded(F.col("segment"), F.col("edges"))).alias("pieces"))
+    starts = segments.select("*", F.explode(F.expr("sequence(0, length(segment) - 1)")).alias("start"))
+    spans = starts.select("*", F.explode(F.expr(f"sequence(start + 1, least(start + {longest}, length(segment)))")).alias("end"))
+    spans = spans.select("segment", "start", "end", F.when(F.col("start") + F.col("end") == 1, F.col("blocks")).alias("blocks"),
+                         F.substring("segment", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
+    edges = spans.join(F.broadcast(pieces), "piece", "left").where("rank is not null or blocks is not null")
+    edge = F.when(F.col("rank").isNotNull(), F.struct("rank", "start", "end"))
+    lattices = edges.groupBy("segment").agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("blocks", ignorenulls=True).alias("blocks"))
+    return lattices.select("segment", "blocks", _folded(F.col("segment"), F.col("edges")).alias("pieces"))
 
 
 def _words(text: str | None) -> list[str]:
-    """The text's words, each with the spaces before it; segments don't reach across them."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE))[:-1] if text else []
+    """The text's words, each without the one space before it but with any others; segments don't reach across them."""
+    if not text:
+        return []
+    if text[0] == " " or "  " in text or SPACE in text:
+        return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))[:-1]]
+    return text.split(" ")
 
 
 def _segments(word: str) -> list[str]:
-    return SEGMENT.findall(word)[:-1]
+    """The segments of a word, with its space."""
+    return [SPACE + word] if word.isalpha() else SEGMENT.findall(SPACE + word)[:-1]
 
 
 def _shared(segment: str) -> bool:
@@ -98,64 +108,81 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
     give the text again. The library has one character for a space and its own sign
     for it, so these two count as equal.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.spark_partition_id().alias("block"), F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
+    docs = docs.select(block, F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
     def different(batches):
-        words, seen = set(), set()
-        for batch in batches:
-            for block in batch.column(0).unique():
-                new = set()
-                for text in batch.filter(pc.equal(batch.column(0), block)).column(1):
-                    new.update(_words(text.as_py()))
-                new -= words
-                words |= new
-                segments = {x for word in new for x in _segments(word) if _shared(x)} - seen
-                seen |= segments
-                yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(block, len(segments))], names=["segment", "block"])
-
-    blocks = docs.select("block", "text").mapInArrow(different, "segment string, block int")
-    segments = stored(blocks.groupBy("segment").agg(F.collect_list("block").alias("blocks")), "segments")
-    known = segments.join(encode_segments(segments, _pieces(spark, model_file)), "segment")
-    known = known.select(F.explode("blocks").alias("block"), F.concat_ws(" ", "pieces").alias("pieces"), F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+        current, words, seen = None, set(), set()
+        for number, batch in _by_block(batches):
+            if number != current:
+                current, words, seen = number, set(), set()
+            new = set()
+            for text in batch.column("text"):
+                new.update(_words(text.as_py()))
+            new -= words
+            words |= new
+            segments = {x for word in new for x in _segments(word) if _shared(x)} - seen
+            seen |= segments
+            yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(number, len(segments))], names=["segment", "block"])
+
+    def packed(batches):
+        for number, batch in _by_block(batches):
+            for first in range(0, len(batch), ROWS):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(first, ROWS))
+                yield pa.RecordBatch.from_pydict({"block": pa.array([number]), "pieces": pa.nulls(1, pa.string()), "texts": pa.array([out.getvalue().to_pybytes()])})
+
+    segments = docs.select("block", "text").mapInArrow(different, "segment string, block bigint").groupBy("segment").agg(F.collect_list("block").alias("blocks"))
+    known = encode_segments(segments, _pieces(docs.sparkSession, model_file))
+    known = known.select(F.explode("blocks").alias("block"), F.concat_ws(" ", "pieces").alias("pieces"), F.lit(None).cast("binary").alias("texts"))
     # Each block's pieces come before its texts, so a task holds one block's pieces and streams the texts.
-    rows = known.union(docs.select("block", F.lit(None).cast("string"), "doc_id", "text"))
+    rows = known.union(docs.mapInArrow(packed, "block bigint, pieces string, texts binary"))
     rows = rows.repartition("block").sortWithinPartitions("block", F.col("pieces").isNull())
 
     def encode(batches):
         ids_of, current = _Ids(model_file), None
-        for batch in batches:
-            for block in batch.column(0).unique():
-                part = batch.filter(pc.equal(batch.column(0), block))
-                if block != current:
-                    ids_of.clear()
-                    current = block
-                ids_of.learn(part.column(1).drop_null())
-                texts = part.filter(pc.is_null(part.column(1)))
-                for first in range(0, len(texts), ROWS):
-                    yield encoded(texts.slice(first, ROWS), ids_of)
+        for number, batch in _by_block(batches):
+            if number != current:
+                ids_of.clear()
+                current = number
+            ids_of.learn(batch.column("pieces").drop_null())
+            for texts in batch.column("texts").drop_null():
+                yield encoded(pa.ipc.open_stream(texts.as_buffer()).read_next_batch(), ids_of)
 
     def encoded(texts: pa.RecordBatch, ids_of: _Ids) -> pa.RecordBatch:
-        ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, _words(text.as_py()))), np.int32) for text in texts.column(3)]
+        ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, _words(text.as_py()))), np.int32) for text in texts.column("text")]
         ends = np.cumsum([0, *map(len, ids)])
         lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(ids)))
-        columns = {"doc_id": texts.column(2), "n_tokens": pa.array(np.diff(ends)), "token_ids": lists}
+        columns = {"doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(ends)), "token_ids": lists}
         if check:
-            columns["decodes"] = pa.array([ids_of.model.decode(x.tolist()) == (text.as_py() or "").replace(SPACE, " ") for x, text in zip(ids, texts.column(3))])
+            columns["decodes"] = pa.array([ids_of.model.decode(x.tolist()) == (text.as_py() or "").replace(SPACE, " ") for x, text in zip(ids, texts.column("text"))])
         return pa.RecordBatch.from_pydict(columns)
 
     return rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, token_ids array<int>" + ", decodes boolean" * check)
 
 
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch's rows by their ``block``, in order."""
+    for batch in batches:
+        for number in batch.column("block").unique():
+            yield number.as_py(), batch.filter(pc.equal(batch.column("block"), number))
+
+
 class _Ids(dict):
-    """Ids of segments and words, as the bytes of 32-bit integers; characters without piece become bytes."""
+    """Ids of words, as the bytes of 32-bit integers; characters without piece become bytes."""
 
     def __init__(self, model_file: str):
         super().__init__()
+        self.segments: dict[str, bytes] = {}
         self.model = _processor(model_file)
         self.number = {self.model.id_to_piece(i): i for i in range(self.model.get_piece_size())}
         self.first_byte = self.model.piece_to_id("<0x00>")
 
+    def clear(self) -> None:
+        super().clear()
+        self.segments.clear()
+
     def learn(self, encoded: Iterable[pa.StringScalar]) -> None:
         """Take segments as their pieces with a space between them."""
         for pieces in encoded:
@@ -163,17 +190,16 @@ class _Ids(dict):
             ids = []
             for piece in pieces.split(" "):
                 ids += [self.number[piece]] if piece in self.number else [self.first_byte + b for b in piece.encode()]
-            self[pieces.replace(" ", "")] = np.array(ids, np.int32).tobytes()
+            self.segments[pieces.replace(" ", "")] = array("i", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        segments = _segments(word)
-        if len(segments) > 1:
-            self[word] = b"".join(map(self.__getitem__, segments))
-        else:
-            # The library puts a space before a text; a line feed takes it, as no piece has one.
-            self[word] = np.array(self.model.encode("\n" + word.replace(SPACE, " "))[2:], np.int32).tobytes()
+        self[word] = b"".join(self.segments.get(x) or self._alone(x) for x in _segments(word))
         return self[word]
 
+    def _alone(self, segment: str) -> bytes:
+        """The library puts a space before a text; a line feed takes it, as no piece has one."""
+        return array("i", self.model.encode("\n" + segment.replace(SPACE, " "))[2:]).tobytes()
+
 
 def decode_ids(encoded: DataFrame, model_file: str, column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null ids have none. A column of that name is replaced."""
