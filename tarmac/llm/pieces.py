@@ -34,7 +34,7 @@ LONGEST = 48
 #: Texts that are encoded at a time.
 ROWS = 500
 #: Two to this power consecutive rows make a block, whose different words one task holds.
-BLOCK_BITS = 13
+BLOCK_BITS = 12
 
 
 def _processor(model_file: str):
