@@ -74,16 +74,18 @@ class _Lines:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc, line_no, line, halves) of every line with ``min_words`` words or more."""
+    """(doc, line_no, line, halves) of every line with a word; ``halves`` is empty below ``min_words`` words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, bounds in chunks(batch.column(1)):
                 lines = _Lines(data, bounds)
-                long = np.flatnonzero(lines.size >= min_words)
-                halves = pa.FixedSizeListArray.from_arrays(pa.array(lines.halves()[long].ravel()), 4).cast(pa.list_(pa.int64()))
+                some = np.flatnonzero(lines.size)
+                long = lines.size[some] >= min_words
+                ends = np.append(0, 4 * np.cumsum(long)).astype(np.int32)
+                halves = pa.ListArray.from_arrays(pa.array(ends), pa.array(lines.halves()[some[long]].ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + lines.row[long])), pa.array(lines.number[long]), pa.array(lines.hash[long]), halves],
+                    [batch.column(0).take(pa.array(first + lines.row[some])), pa.array(lines.number[some]), pa.array(lines.hash[some]), halves],
                     names=["doc", "line_no", "line", "halves"])
 
     return docs.mapInArrow(read, "doc bigint, line_no bigint, line bigint, halves array<bigint>")
@@ -158,8 +160,8 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Lines are cut at line feeds; their words are runs of non-white-space with A-Z
     lower-cased. A line goes when an earlier one, by document id and then place in
     the text, has the same words or is one word away, even if that one goes too.
-    Lines of fewer than ``min_words`` words always stay, so headings, list items and
-    blank lines keep their places.
+    Lines of fewer than ``min_words`` words go only when an earlier one has the same
+    words, as one word makes most of their meaning. Lines without words always stay.
 
     Returns the columns of ``docs``, whatever their names, with the text replaced,
     and then ``n_removed``. Null texts stay null; a text that loses all lines

@@ -24,10 +24,10 @@ def expected(rows, min_words):
         kept = []
         for line in text.split("\n"):
             words = words_of(line)
-            if len(words) < min_words or not any(within_one_word(words, other) for other in seen):
+            near = [other for other in seen if min(len(words), len(other)) >= min_words and within_one_word(words, other)]
+            if not words or not near and words not in seen:
                 kept.append(line)
-            if len(words) >= min_words:
-                seen.append(words)
+            seen.append(words)
         result.append((doc, "\n".join(kept), text.count("\n") + 1 - len(kept)))
     return result
 
@@ -57,6 +57,12 @@ def test_removed_lines_equal_plain_comparison(spark):
         assert got == expected(rows, min_words)
 
 
+def test_short_copies_go_and_short_near_copies_stay(spark):
+    rows = [(1, "Read more\n\nShare this page"), (2, "read more\n\nShare that page\nRead"), (3, "Share this page\nRead  more")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, rows[0][1], 0), (2, "\nShare that page\nRead", 1), (3, "", 2)]
+
+
 def test_odd_rows(spark):
     a, b = "one two three four five", "six seven eight nine ten"
     rows = [(None, f"{a}\n{b}", 1), (4, a, 2), (4, a, 2), (4, f"{b}\n", 3), (9, None, 4), (10, "", 5), (11, "w " * 200_000, 6), (12, a.upper() + "\nshort", 7)]
