@@ -30,6 +30,8 @@ from tarmac.llm.words import BASE, chunks, hash_words, mix, powers
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 #: Stands for a missing document id, so that such documents come last.
 NO_ID = 2**63 - 1
+#: A document's key: its id, and a number that tells rows without id or with the same id apart.
+DOC = "struct<id: bigint, row: bigint>"
 
 
 class _Lines:
@@ -88,7 +90,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
                     [batch.column(0).take(pa.array(first + lines.row[some])), pa.array(lines.number[some]), pa.array(lines.hash[some]), halves],
                     names=["doc", "line_no", "line", "halves"])
 
-    return docs.mapInArrow(read, "doc bigint, line_no bigint, line bigint, halves array<bigint>")
+    return docs.mapInArrow(read, f"doc {DOC}, line_no bigint, line bigint, halves array<bigint>")
 
 
 def _find(lines: _Lines, listed: pa.Array) -> np.ndarray:
@@ -112,7 +114,7 @@ def _variants(docs: DataFrame) -> DataFrame:
                 place = pa.StructArray.from_arrays([batch.column(0).take(pa.array(first + lines.row[line])), pa.array(lines.number[line])], names=["doc", "line_no"])
                 yield pa.RecordBatch.from_arrays([pa.array(variant), pa.array(gap), pa.array(lines.hash[line]), place], names=["variant", "gap", "line", "place"])
 
-    return docs.mapInArrow(read, "variant bigint, gap bigint, line bigint, place struct<doc: bigint, line_no: bigint>")
+    return docs.mapInArrow(read, f"variant bigint, gap bigint, line bigint, place struct<doc: {DOC}, line_no: bigint>")
 
 
 def _one_word_later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -165,12 +167,13 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Returns the columns of ``docs``, whatever their names, with the text replaced,
     and then ``n_removed``. Null texts stay null; a text that loses all lines
-    becomes empty. Documents without id come last, and rows that repeat an id
-    count as one document: equal lines at the same place don't remove each other.
+    becomes empty. Documents without id come last. Every row is a document of its
+    own; those without id, or with the same id, follow each other as they are read.
     """
     columns = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     docs = docs.toDF(*columns.values())
-    docs = docs.withColumn("doc", F.coalesce(F.col(columns[id_column]).cast("bigint"), F.lit(NO_ID))).withColumnRenamed(columns[text_column], "text")
+    key = F.struct(F.coalesce(F.col(columns[id_column]).cast("bigint"), F.lit(NO_ID)).alias("id"), F.monotonically_increasing_id().alias("row"))
+    docs = stored(docs.withColumn("doc", key).withColumnRenamed(columns[text_column], "text"), "numbered-documents")
     texts = docs.select("doc", "text")
     lines = stored(_lines(texts, min_words), "lines")
     distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("place"), F.any_value("halves").alias("halves")), "distinct-lines")

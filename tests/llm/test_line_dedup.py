@@ -63,12 +63,20 @@ def test_short_copies_go_and_short_near_copies_stay(spark):
     assert sorted(tuple(r) for r in got) == [(1, rows[0][1], 0), (2, "\nShare that page\nRead", 1), (3, "", 2)]
 
 
+def test_copies_in_documents_without_id_go(spark):
+    text = "one two three four five six seven eight nine ten\nshort line"
+    docs = spark.createDataFrame([(None, text)] * 6 + [(None, f"{text}\nnew {i}") for i in range(3)], "doc_id long, text string").repartition(4)
+    got = [r.text for r in dedup_lines(docs).collect()]
+    lines = [line for text in got for line in text.split("\n") if line]
+    assert len(got) == 9 and sorted(lines) == sorted([*text.split("\n"), "new 0", "new 1", "new 2"])
+
+
 def test_odd_rows(spark):
     a, b = "one two three four five", "six seven eight nine ten"
     rows = [(None, f"{a}\n{b}", 1), (4, a, 2), (4, a, 2), (4, f"{b}\n", 3), (9, None, 4), (10, "", 5), (11, "w " * 200_000, 6), (12, a.upper() + "\nshort", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line int")
     got = dedup_lines(docs, min_words=5)
     assert got.columns == ["doc_id", "text", "line", "n_removed"]
-    assert {r.line: (r.text, r.n_removed) for r in got.collect()} == {
-        1: ("", 2), 2: (a, 0), 3: (f"{b}\n", 0), 4: (None, 0), 5: ("", 0), 6: ("w " * 200_000, 0), 7: ("short", 1)}
+    assert sorted((r.line, r.text, r.n_removed) for r in got.collect()) == [
+        (1, "", 2), (2, "", 1), (2, a, 0), (3, f"{b}\n", 0), (4, None, 0), (5, "", 0), (6, "w " * 200_000, 0), (7, "short", 1)]
     assert got.count() == 8 and dedup_lines(docs.limit(0)).count() == 0
