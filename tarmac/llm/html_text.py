@@ -141,6 +141,26 @@ class _Site:
         return [(path, joined) for path, parts in blocks if (joined := " ".join("".join(parts).split()))]
 
 
+def _constant(articles: list[set]) -> set:
+    """Blocks that nearly all of many articles have."""
+    seen = Counter(block for blocks in articles for block in blocks)
+    return {block for block, n in seen.items() if n >= max(CONSTANT_PAGES, 0.9 * len(articles))}
+
+
+def _articles(different: dict[str, set]) -> list[set]:
+    """The blocks of each article; texts that share more than half of the shorter one's word triples are copies of one."""
+    articles = []
+    for text, blocks in different.items():
+        words = text.split()
+        triples = set(zip(words, words[1:], words[2:]))
+        copies, others = [(triples, blocks)], []
+        for article in articles:
+            near = any(2 * len(triples & other) > min(len(triples), len(other)) for other, _ in article)
+            (copies if near else others).extend(article if near else [article])
+        articles = [*others, copies]
+    return [set().union(*(blocks for _, blocks in copies)) for copies in articles]
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one site."""
     site = _Site()
@@ -150,10 +170,11 @@ def main_texts(pages: list[str]) -> list[str]:
     for page in parsed:
         own = article if article == 0 or page.count[article] else site.article([page])
         found.append(site.texts(page, own))
-    different = {" ".join(text for _, text in blocks): blocks for blocks in found}
-    seen = Counter(block for blocks in different.values() for block in set(blocks))
-    enough = max(CONSTANT_PAGES, 0.9 * len(different))
-    return [" ".join(block[1] for block in blocks if seen[block] < enough) for blocks in found]
+    different = {" ".join(text for _, text in blocks): set(blocks) for blocks in found}
+    constant = _constant(list(different.values()))
+    if constant:
+        constant &= _constant(_articles(different))
+    return [" ".join(block[1] for block in blocks if block not in constant) for blocks in found]
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

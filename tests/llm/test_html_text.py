@@ -43,6 +43,12 @@ def test_template_words_inside_the_article_are_left_out():
     assert main_texts(pages) == [f"text {i}" for i in range(12)]
 
 
+def test_paragraphs_that_near_copies_share_stay():
+    shared = [" ".join(f"w{k}{n}" for n in range(20)) for k in range(4)]
+    texts = [[f"Seen on day {i}", *shared[:3], shared[3] + f" {i}" * (i % 2)] for i in range(30)]
+    assert main_texts(["<article>" + "".join(f"<p>{x}</p>" for x in text) + "</article>" for text in texts]) == [" ".join(text) for text in texts]
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>a</p>"), (2, "x", None), (2, "x", None), (3, "http://h/", ""), (4, None, "<article>" + "<p>w " * 60_000)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
