@@ -37,7 +37,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS |= dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), {"p"})
 CLOSED = frozenset("article aside body div footer form main nav section table td ul ol".split())
-ASIDE = frozenset("aside button dialog footer form head label menu nav select".split())
+ASIDE = frozenset("aside button dialog footer head label menu nav select".split())
+#: These, and forms, are asides unless they turn out to enclose the article.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|navigation|nav|navbar|newsletter|notice|popup|promo\w*"
     r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])", re.I)
@@ -79,7 +80,9 @@ class _Site:
     """Element paths of a group of pages, as numbers; path 0 is the root."""
 
     def __init__(self):
-        self.numbers, self.parent, self.name, self.aside = {}, [0], [""], [False]
+        self.numbers, self.parent, self.name = {}, [0], [""]
+        #: Whether an element is always an aside, may be one by its own name, and counts as one.
+        self.always, self.maybe, self.aside = [False], [False], [False]
 
     def path(self, parent: int, name: str, names: str) -> int:
         key = (parent, name, names)
@@ -87,7 +90,9 @@ class _Site:
             self.numbers[key] = len(self.parent)
             self.parent.append(parent)
             self.name.append(name)
-            self.aside.append(self.aside[parent] or name in ASIDE or bool(ASIDE_NAMES.search(names)))
+            self.always.append(self.always[parent] or name in ASIDE)
+            self.maybe.append(name == "form" or bool(ASIDE_NAMES.search(names)))
+            self.aside.append(self.aside[parent] or self.always[-1] or self.maybe[-1])
         return self.numbers[key]
 
     def above(self, path: int) -> Iterator[int]:
@@ -97,6 +102,26 @@ class _Site:
             path = self.parent[path]
         yield 0
 
+    def encloses_article(self, page: _Page) -> set[int]:
+        """Possible asides that hold nearly all of the page's text, or its article element and more text than lies outside of asides."""
+        held = Counter()
+        for path, _, text in page.texts:
+            if not self.always[path]:
+                held[path] += len(text.strip())
+        free = sum(n for path, n in held.items() if not self.aside[path])
+        for path in sorted(page.count, reverse=True):
+            held[self.parent[path]] += held[path]
+        marked = [x for x, n in page.count.items() if n == 1 and self.name[x] in ("article", "main") and not self.maybe[x]]
+        around = set(self.above(max(marked, key=held.__getitem__))) if marked else set()
+        return {x for x in page.count if self.maybe[x] and held[x] and (10 * held[x] >= 9 * held[0] or x in around and held[x] > free)}
+
+    def tell_asides(self, pages: list[_Page]) -> None:
+        """Count possible asides as such, but for those that enclose the article in most pages that have them."""
+        having = Counter(x for page in pages for x in page.count if self.maybe[x])
+        enclosing = Counter(x for page in pages for x in self.encloses_article(page))
+        for x in range(1, len(self.parent)):
+            self.aside[x] = self.aside[self.parent[x]] or self.always[x] or self.maybe[x] and 2 * enclosing[x] <= having[x]
+
     def template(self, pages: list[_Page]) -> set[int]:
         """Paths of the valid equivalence classes with one element a page: what encloses the slots."""
         classes = defaultdict(list)
@@ -165,6 +190,7 @@ def main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one site."""
     site = _Site()
     parsed = [_Page(html, site) for html in pages]
+    site.tell_asides(parsed)
     article = site.article(parsed)
     found = []
     for page in parsed:

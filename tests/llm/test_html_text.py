@@ -32,7 +32,7 @@ def test_article_text_is_whole_and_alone(spark):
 
 def test_inline_tags_do_not_cut_words_and_odd_markup():
     assert main_texts(["<article>a<b>b</b>c<br>d &lt;p&gt; 1 < 2</article>"]) == ["abc d <p> 1 < 2"]
-    for html, text in {"": "", "plain words": "plain words", "<article>": "", "<p title='>'>x<p>y</div>z": "x y z", "<article><p>open <i": "open <i"}.items():
+    for html, text in {"": "", "plain words": "plain words", "<article>": "", "<main><article></article></main>": "", "<p title='>'>x<p>y</div>z": "x y z", "<article><p>open <i": "open <i"}.items():
         assert main_texts([html]) == [text]
     copies = ["<article><h1>T</h1><p>same text</article>"] * 40
     assert main_texts(copies) == ["T same text"] * 40
@@ -49,6 +49,19 @@ def test_paragraphs_that_near_copies_share_stay():
     assert main_texts(["<article>" + "".join(f"<p>{x}</p>" for x in text) + "</article>" for text in texts]) == [" ".join(text) for text in texts]
 
 
+def test_what_encloses_the_article_is_no_aside():
+    story = "<h1>Title</h1><p>A story of some length about a long runway</p>"
+    around = '<nav>Home News</nav>{}<div class="sidebar">Most read</div><form>Your mail <input></form><footer>2024</footer>'
+    for html in (
+        "<body><form id=aspnetForm>" + around.format(f"<article>{story}</article>") + "</form></body>",
+        '<body class="no-sidebar">' + around.format(f"<main>{story}</main>") + "</body>",
+        "<body>" + around.format(f'<div class="content-sidebar-wrap"><article>{story}</article><div class="share">Share</div></div>') + "</body>",
+        f'<body class="no-sidebar"><nav>Home News</nav><form><div>{story}</div></form></body>',
+    ):
+        assert main_texts([html]) == ["Title A story of some length about a long runway"]
+        assert main_texts([html] * 12) == ["Title A story of some length about a long runway"] * 12
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "<p>a</p>"), (2, "x", None), (2, "x", None), (3, "http://h/", ""), (4, None, "<article>" + "<p>w " * 60_000)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
