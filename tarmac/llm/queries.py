@@ -15,7 +15,7 @@ from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.line_dedup import dedup_lines
 from tarmac.llm.pieces import encode_texts
 from tarmac.llm.quality import judge_quality
-from tarmac.llm.secrets import find_candidates, judge_findings, train_forest
+from tarmac.llm.secrets import CREDENTIAL, find_candidates, judge_findings, train_forest
 from tarmac.llm.storage import stored
 from tarmac.llm.token_files import read_token_ids, write_token_ids
 from tarmac.llm.urls import judge_urls
@@ -31,7 +31,9 @@ URL_RULES = [
 ]
 
 #: What precedes a value that a text assigns, in quotes, to a credential's name.
-ASSIGNED = r"(?i)(token|secret|password|passwd|api_?key|access_?key|credential)s?\s*[:=]\s*[\"']$"
+ASSIGNED = rf"(?i){CREDENTIAL}[\"']?\s*[:=]\s*[\"']$"
+#: What precedes any value that belongs to a credential's name, also without quotes.
+NAMED = rf"(?i){CREDENTIAL}[\"']?(\s*[:=]+>?|\s+is)?\s*[\"']?$"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,12 +92,14 @@ def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate for a credential in the documents, by place, and whether the forest takes it for one.
 
     The labelled findings are the corpus's own: values that a text assigns to a
-    credential's name are true, the others false. The values are not returned.
+    credential's name in quotes are true; those that follow such a name otherwise may
+    be either and teach nothing; the others are false. The values are not returned.
     """
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).get_vocab()
     words = [piece.removesuffix("</w>") for piece in vocabulary if piece.endswith("</w>")]
     found = stored(find_candidates(_table(spark, tables_dir, "documents"), words), "findings")
-    forest = train_forest(found.withColumn("is_secret", F.col("before").rlike(ASSIGNED)))
+    label = F.when(F.col("before").rlike(ASSIGNED), True).when(~F.col("before").rlike(NAMED), False)
+    forest = train_forest(found.withColumn("is_secret", label))
     return judge_findings(found, forest).select("doc_id", "start", F.length("value").alias("length"), "score", "is_secret")
 
 

@@ -1,6 +1,7 @@
 """Credentials left in texts: wide pattern matching, then a random forest that removes false findings.
 
-Every long run of key-like characters is a candidate. What a pattern can't tell, a
+Every long run of key-like characters is a candidate, and so is whatever a text assigns
+to a credential's name or quotes after it. What a pattern can't tell, a
 forest judges from its length, how its characters follow each other, how much of it
 are dictionary words, whether it looks like a path, and the words around it. The
 forest learns from findings that were labelled true or false.
@@ -21,6 +22,12 @@ from pyspark.sql import functions as F
 
 #: Twelve key-like characters or more, a digit among them, and base64 padding.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{12,}={0,2}")
+#: What credentials are called.
+CREDENTIAL = r"(?:token|secret|password|passwd|passphrase|pwd|(?:api|access|private|secret)[ _-]?key|credential)s?"
+#: A value in quotes after a credential's name, or one assigned to it without quotes, less closing punctuation.
+NAMED = re.compile(
+    CREDENTIAL + r"""["']?(?:\s*(?:=>|:=|[:=])\s*|\s+(?:is\s+)?(?=["']))"""
+    r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"']*[^\s"',;:)\]}>]))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before and after a candidate in which its neighbouring words lie.
 NEAR = 60
@@ -60,6 +67,11 @@ def features(value: str, before: str, after: str, words: frozenset[str], longest
     return [float(len(value)), len(set(value)) / len(value), _covered(value, words, longest) / len(value), *steps, *path, *near]
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates begin and end, in order."""
+    return sorted({found.span() for found in CANDIDATE.finditer(text)} | {found.span(found.lastindex) for found in NAMED.finditer(text)})
+
+
 def find_candidates(docs: DataFrame, dictionary: Iterable[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per candidate: ``doc_id``, ``start`` (code points before it), ``value``, the text ``before`` and ``after`` it, ``features``.
 
@@ -75,9 +87,9 @@ def find_candidates(docs: DataFrame, dictionary: Iterable[str], id_column: str =
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                for found in CANDIDATE.finditer(text):
-                    around = text[max(0, found.start() - NEAR):found.start()], text[found.end():found.end() + NEAR]
-                    rows.append((doc_id, found.start(), found[0], *around, features(found[0], *around, *shared.value)))
+                for start, end in _spans(text):
+                    value, around = text[start:end], (text[max(0, start - NEAR):start], text[end:end + NEAR])
+                    rows.append((doc_id, start, value, *around, features(value, *around, *shared.value)))
             types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.list_(pa.float64())]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "value", "before", "after", "features"])
