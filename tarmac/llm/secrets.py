@@ -28,6 +28,8 @@ CREDENTIAL = r"(?:token|secret|password|passwd|passphrase|pwd|(?:api|access|priv
 NAMED = re.compile(
     CREDENTIAL + r"""["']?(?:\s*(?:=>|:=|[:=])\s*|\s+(?:is\s+)?(?=["']))"""
     r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"']*[^\s"',;:)\]}>]))""", re.I)
+#: Every credential's name has one of these; most texts have none and need no closer look.
+NAME_PARTS = ("token", "secret", "passw", "passphrase", "pwd", "key", "credential")
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before and after a candidate in which its neighbouring words lie.
 NEAR = 60
@@ -69,7 +71,10 @@ def features(value: str, before: str, after: str, words: frozenset[str], longest
 
 def _spans(text: str) -> list[tuple[int, int]]:
     """Where candidates begin and end, in order."""
-    return sorted({found.span() for found in CANDIDATE.finditer(text)} | {found.span(found.lastindex) for found in NAMED.finditer(text)})
+    spans, lower = {found.span() for found in CANDIDATE.finditer(text)}, text.lower()
+    if any(part in lower for part in NAME_PARTS):
+        spans.update(found.span(found.lastindex) for found in NAMED.finditer(text))
+    return sorted(spans)
 
 
 def find_candidates(docs: DataFrame, dictionary: Iterable[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
