@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tarmac.llm.alignment import align_tokenizers
 from tarmac.llm.decontaminate import benchmark_matches
 from tarmac.llm.html_text import extract_main_text
 from tarmac.llm.jaccard import near_duplicates
@@ -15,10 +16,12 @@ from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.line_dedup import dedup_lines
 from tarmac.llm.pieces import encode_texts
 from tarmac.llm.quality import judge_quality
+from tarmac.llm.scoring import score_texts
 from tarmac.llm.secrets import CREDENTIAL, find_candidates, judge_findings, train_forest
 from tarmac.llm.storage import stored
 from tarmac.llm.token_files import read_token_ids, write_token_ids
 from tarmac.llm.urls import judge_urls
+from tarmac.llm.vector_codes import compress_vectors
 from tarmac.session import work_dir
 
 #: (host, path, verdict) of the url rules in force.
@@ -107,3 +110,21 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(_table(spark, tables_dir, "documents"), model_file, check=True)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error."""
+    return compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens by a byte-level and by a SentencePiece tokenizer match."""
+    a_file, b_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(_table(spark, tables_dir, "documents"), a_file, b_file)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability by a language model learned from six sevenths of them; the rest are held out."""
+    learned = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 != 2, F.lit(True))
+    scored = score_texts(_table(spark, tables_dir, "documents"), learned)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
