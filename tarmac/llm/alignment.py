@@ -32,8 +32,12 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_RUN = re.compile(f"[{WHITE}][{WHITE}]")
 BREAK = re.compile(f"(?<=[^{WHITE}])(?=[ \n])")
 #: Two to these powers rows make a block of texts, and one of words.
-BLOCK_BITS, WORD_BITS = 12, 16
+BLOCK_BITS, WORD_BITS = 13, 16
 BATCH = 4096
+#: So many of the most frequent words, which nearly every block has, go to all tasks at once instead of to each block.
+FREQUENT = 100_000
+#: Groups are written with 13 characters, so two of them fit in a byte.
+PACK, UNPACK = str.maketrans(",|;", "abc"), str.maketrans("abc", ",|;", "f")
 
 
 def words_of(text: str) -> list[str]:
@@ -101,6 +105,14 @@ class TokenizerPair:
         return ";".join(groups), links
 
 
+def packed_groups(groups: str) -> bytes:
+    return bytes.fromhex(groups.translate(PACK) + "f" * (len(groups) % 2))
+
+
+def unpacked_groups(packed: bytes) -> str:
+    return packed.hex().translate(UNPACK)
+
+
 def _block_words(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """(block, word, n): each block's different words and how often it has them."""
 
@@ -136,9 +148,9 @@ def _aligned(words: DataFrame, a_file: str, b_file: str) -> DataFrame:
                 a, b = zip(*pair.encode(some.column("word").to_pylist()))
                 groups, links = zip(*map(pair.align, a, b))
                 yield pa.RecordBatch.from_arrays(
-                    [*some.columns, pa.array(map(len, a), pa.int32()), pa.array(map(len, b), pa.int32()), pa.array(groups), pa.array(links, pa.list_(pa.int64()))], names=["word", "n", "n_a", "n_b", "groups", "links"])
+                    [*some.columns, pa.array(map(len, a), pa.int32()), pa.array(map(packed_groups, groups)), pa.array(links, pa.list_(pa.int64()))], names=["word", "n", "n_a", "groups", "links"])
 
-    return words.mapInArrow(read, "word string, n bigint, n_a int, n_b int, groups string, links array<bigint>")
+    return words.mapInArrow(read, "word string, n bigint, n_a int, groups binary, links array<bigint>")
 
 
 def _same_counts(words: DataFrame, same: np.ndarray, n_b: int) -> np.ndarray:
@@ -179,7 +191,7 @@ def _other_links(words: DataFrame, same: np.ndarray, n_b: int) -> DataFrame:
 
 
 def _judged(words: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Each word's counts: tokens, groups, links, links that are their B id's most frequent, and the sum of all links' counts."""
+    """Each word's counts: A tokens, links, links that are their B id's most frequent, and the sum of all links' counts."""
     same, n_b = pair.same, pair.n_b
     same_counts = _same_counts(words, same, n_b)
     listed = stored(_other_links(words, same, n_b), "links-by-block")
@@ -205,12 +217,12 @@ def _judged(words: DataFrame, pair: TokenizerPair) -> DataFrame:
                 raise ValueError("a link has no count")
             first = np.cumsum(size) - size
             sums = [np.add.reduceat(x, first) for x in ((count == best[b]).astype(np.int64), count)]
-            return pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("word", "n_a", "n_b", "groups")), pa.array(size), *map(pa.array, sums)], names=["word", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum"])
+            return pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("word", "n", "n_a", "groups")), pa.array(size), *map(pa.array, sums)], names=["word", "n", "n_a", "groups", "n_links", "n_best", "count_sum"])
 
         return judged
 
     values = listed.select("block", "link").join(counted, "link")
-    return with_values(words.select("block", "word", "n_a", "n_b", "groups", "links"), values, prepare, "word string, n_a int, n_b int, groups string, n_links int, n_best bigint, count_sum bigint")
+    return with_values(words.select("block", "word", "n", "n_a", "groups", "links"), values, prepare, "word string, n bigint, n_a int, groups binary, n_links int, n_best bigint, count_sum bigint")
 
 
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -233,14 +245,21 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id_column: str =
     docs = docs.select(block_number(BLOCK_BITS).alias("block"), F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     listed = stored(_block_words(docs.select("block", "text"), a_file, b_file), "block-words")
     words = stored(_aligned(listed.groupBy("word").agg(F.sum("n").alias("n")), a_file, b_file), "aligned-words")
-    values = listed.select("block", "word").join(_judged(words.withColumn("block", block_number(WORD_BITS)), pair), "word")
+    judged = stored(_judged(words.withColumn("block", block_number(WORD_BITS)), pair), "judged-words")
+    frequent = judged.orderBy(F.desc("n"), "word").limit(FREQUENT).drop("n").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    rare = listed.select("block", "word").join(F.broadcast(docs.sparkSession.createDataFrame(frequent.select(["word"]))), "word", "left_anti")
+    values = rare.join(judged.drop("n"), "word")
 
     def prepare(found: pa.Table):
         own = TokenizerPair(a_file, b_file)
+        found = pa.concat_tables([found.select(shared.value.column_names), shared.value.cast(found.select(shared.value.column_names).schema)])
         number = {word: i for i, word in enumerate(found["word"].to_pylist())}
-        groups = found["groups"].to_pylist()
-        n_groups = [x.count(";") + 1 for x in groups]
-        sums = np.stack([*(found[k].to_numpy().astype(np.int64) for k in ("n_a", "n_b")), np.array(n_groups, np.int64), *(found[k].to_numpy().astype(np.int64) for k in ("n_links", "n_best", "count_sum"))], axis=1)
+        groups = [unpacked_groups(x) for x in found["groups"].to_pylist()]
+        n_groups = np.array([x.count(";") + 1 for x in groups], np.int64)
+        n_a, n_links, n_best, count_sum = (found[k].to_numpy().astype(np.int64) for k in ("n_a", "n_links", "n_best", "count_sum"))
+        # From one link of a group to the next, one of its tokens gives way to the following one.
+        sums = np.stack([n_a, n_links + n_groups - n_a, n_groups, n_links, n_best, count_sum], axis=1)
 
         def matched(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, digests = np.zeros((len(batch), 6), np.int64), [""] * len(batch)

@@ -15,5 +15,5 @@ from tarmac.session import work_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and return it read back with the same schema."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
