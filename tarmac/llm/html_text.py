@@ -4,7 +4,7 @@ Elements are told apart by their path from the root. Paths that occur equally of
 in each of a site's pages form an equivalence class; a class is valid if its elements
 keep their order. Valid classes nest into the site's template. What the template
 encloses are slots, and the main text is what fills the slots of its article, less
-menus, adverts, comments and words that the template itself repeats.
+menus, adverts and comments.
 
 Pages are sorted by host and read in groups of at most 64, so a host with a third of
 all pages is spread over many tasks and no task holds more than one group.
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from tarmac.llm.urls import host_of
 
 GROUP_PAGES, GROUP_CHARS = 64, 1 << 24
-#: The same words in this many different pages of a group, and in nine of ten, are the template's.
-CONSTANT_PAGES = 8
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
@@ -152,38 +150,18 @@ class _Site:
                     held.update({x: len(text.strip()) for x in above if x in template})
         return max((x for x in held if 10 * held[x] >= 9 * held[0]), default=0)
 
-    def texts(self, page: _Page, article: int) -> list[tuple[int, str]]:
-        """Blocks of text in the article, with the path that each begins in."""
+    def texts(self, page: _Page, article: int) -> list[str]:
+        """Blocks of text in the article."""
         blocks, new = [], True
         for path, fresh, text in page.texts:
             new |= fresh
             if self.aside[path] or article not in self.above(path):
                 continue
             if new:
-                blocks.append((path, []))
-            blocks[-1][1].append(unescape(text))
+                blocks.append([])
+            blocks[-1].append(unescape(text))
             new = False
-        return [(path, joined) for path, parts in blocks if (joined := " ".join("".join(parts).split()))]
-
-
-def _constant(articles: list[set]) -> set:
-    """Blocks that nearly all of many articles have."""
-    seen = Counter(block for blocks in articles for block in blocks)
-    return {block for block, n in seen.items() if n >= max(CONSTANT_PAGES, 0.9 * len(articles))}
-
-
-def _articles(different: dict[str, set]) -> list[set]:
-    """The blocks of each article; texts that share more than half of the shorter one's word triples are copies of one."""
-    articles = []
-    for text, blocks in different.items():
-        words = text.split()
-        triples = set(zip(words, words[1:], words[2:]))
-        copies, others = [(triples, blocks)], []
-        for article in articles:
-            near = any(2 * len(triples & other) > min(len(triples), len(other)) for other, _ in article)
-            (copies if near else others).extend(article if near else [article])
-        articles = [*others, copies]
-    return [set().union(*(blocks for _, blocks in copies)) for copies in articles]
+        return [joined for parts in blocks if (joined := " ".join("".join(parts).split()))]
 
 
 def main_texts(pages: list[str]) -> list[str]:
@@ -195,12 +173,8 @@ def main_texts(pages: list[str]) -> list[str]:
     found = []
     for page in parsed:
         own = article if article == 0 or page.count[article] else site.article([page])
-        found.append(site.texts(page, own))
-    different = {" ".join(text for _, text in blocks): set(blocks) for blocks in found}
-    constant = _constant(list(different.values()))
-    if constant:
-        constant &= _constant(_articles(different))
-    return [" ".join(block[1] for block in blocks if block not in constant) for blocks in found]
+        found.append(" ".join(site.texts(page, own)))
+    return found
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -38,9 +38,9 @@ def test_inline_tags_do_not_cut_words_and_odd_markup():
     assert main_texts(copies) == ["T same text"] * 40
 
 
-def test_template_words_inside_the_article_are_left_out():
-    pages = [f"<body><article><p>text {i}</p><p class=x>Read more below</p></article>" for i in range(12)]
-    assert main_texts(pages) == [f"text {i}" for i in range(12)]
+def test_sentences_that_many_articles_share_stay():
+    pages = [f"<body><article><p>text {i}</p><p>The airport reopens on Monday.</p></article>" for i in range(12)]
+    assert main_texts(pages) == [f"text {i} The airport reopens on Monday." for i in range(12)]
 
 
 def test_paragraphs_that_near_copies_share_stay():

@@ -37,6 +37,6 @@ def test_rules_reject_junk_and_keep_prose(spark):
     kept = keep_good(docs)
     assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [rows[0]]
     assert keep_good(docs.limit(0)).count() == 0
-    for name in default_rules():
-        alone = judge_quality(docs.select("doc_id", "text"), {name: default_rules()[name]}).where("doc_id = 1 and kept")
+    for name, rule in default_rules().items():
+        alone = judge_quality(docs.select("doc_id", "text"), {name: rule}).where("doc_id = 1 and kept")
         assert alone.count() == 1
