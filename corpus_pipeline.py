@@ -19,13 +19,14 @@ from tarmac.llm.storage import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the text quality rules."""
+    """Documents that pass the text quality rules; null and empty texts don't."""
     return keep_good(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that repeat, or nearly repeat, an earlier line of the corpus."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without lines that repeat, or nearly repeat, an earlier line of the corpus; those left without words go."""
+    left = dedup_lines(docs).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
