@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tarmac.llm import simple8b
 FORMAT = "part int, run bigint, doc_ids array<bigint>, n_tokens array<bigint>, blocks array<bigint>, words binary"
 #: A run of documents ends after so many ids.
 RUN_IDS = 1 << 20
+#: Texts that are encoded together.
+TEXTS = 500
 #: Words whose ids a task remembers.
 REMEMBERED = 1_000_000
 #: Letters that no tokenizer step joins with an ASCII character after them.
@@ -37,29 +40,31 @@ class _WordIds(dict):
     other characters: the ids of a text are then those of its words.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, tokenizer_file: str):
         super().__init__()
-        self.encode = encode
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    def __missing__(self, word: str) -> bytes:
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are new, all at once: letters before an ASCII end apart from it."""
         if len(self) >= REMEMBERED:
             self.clear()
-        parts = HEAD.fullmatch(word)
-        if parts and "<|" not in word and (parts[2] or word != word.lower()):
-            ids = self[parts[1].lower()] + (self[parts[2]] if parts[2] else b"")
-        else:
-            ids = np.array(self.encode(word), "<u4").tobytes() if word else b""
-        self[word] = ids
-        return ids
-
-
-def _encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    ids = _WordIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
-    return lambda text: b"".join(map(ids.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = {word: (word,) for word in words if word not in self}
+        for word in parts:
+            if (cut := HEAD.fullmatch(word)) and "<|" not in word:
+                parts[word] = (cut[1].lower(), cut[2])
+        new = [x for x in {x for cut in parts.values() for x in cut} if x not in self]
+        for x, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[x] = array("I", encoded.ids).tobytes()
+        for word, cut in parts.items():
+            self[word] = b"".join(map(self.__getitem__, cut))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -71,7 +76,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, run = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes(), 0
+        ids_of, end, run = _WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes(), 0
         names, parts, size, part = [], [], 0, 0
 
         def packed() -> pa.RecordBatch:
@@ -82,14 +87,15 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                 ("part", pa.int32()), ("run", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("blocks", pa.list_(pa.int64())), ("words", pa.binary())]))
 
         for batch in batches:
-            for name, text, part in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encode(text or "") + end
-                names.append(name)
-                parts.append(ids)
-                size += len(ids) // 4
-                if size >= RUN_IDS:
-                    yield packed()
-                    names, parts, size, run = [], [], 0, run + 1
+            for first in range(0, len(batch), TEXTS):
+                own, texts, (part, *_) = (c.to_pylist() for c in batch.slice(first, TEXTS).columns)
+                for name, ids in zip(own, ids_of.encode(texts)):
+                    names.append(name)
+                    parts.append(ids + end)
+                    size += len(ids) // 4 + 1
+                    if size >= RUN_IDS:
+                        yield packed()
+                        names, parts, size, run = [], [], 0, run + 1
         if names:
             yield packed()
 

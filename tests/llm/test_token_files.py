@@ -14,6 +14,7 @@ from tarmac.session import work_dir
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(FILE)
+WORD_IDS = token_files._WordIds(FILE)
 
 
 @settings(deadline=None, max_examples=150)
@@ -31,8 +32,7 @@ def test_packing_round_trip(values, times):
 @settings(deadline=None, max_examples=400)
 @given(st.text(st.one_of(st.sampled_from("aZ é'ß.,\n\ṯ́H<|>sreÀ%9 　日"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_words_have_the_ids_of_the_text(text):
-    ids = token_files._WordIds(lambda w: TOKENIZER.encode(w, add_special_tokens=False).ids)
-    assert np.frombuffer(b"".join(ids[w] for w in text.replace("\n", " ").split(" ")), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WORD_IDS.encode([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_every_document_in_order(spark, monkeypatch):
