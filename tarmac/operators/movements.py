@@ -44,10 +44,13 @@ def gate_of(status: Column) -> Column:
     return F.when(F.lower(s).startswith("terminal_gate_"), F.upper(F.substr(s, F.lit(15))))
 
 
-def movement_events(movements: DataFrame) -> DataFrame:
-    """Stage events: non-null flight, a readable time and a known stage; exact repeats once."""
+def movement_events(movements: DataFrame, *others: str) -> DataFrame:
+    """Stage events: non-null flight, a readable time and a known stage; exact repeats once.
+
+    With ``others`` (columns to keep) events that differ in them stay apart.
+    """
     return (
-        movements.select("flight_id", "status", read_feed_time("timestamp").alias("event_timestamp"))
+        movements.select("flight_id", "status", read_feed_time("timestamp").alias("event_timestamp"), *others)
         .where(F.col("flight_id").isNotNull() & F.col("event_timestamp").isNotNull() & stage_of(F.col("status")).isNotNull())
         .distinct()
         .withColumn("stage", stage_of(F.col("status")))
@@ -175,3 +178,56 @@ def scheduled_vs_actual(schedule: DataFrame, movements: DataFrame, window_hours:
     ).withColumn("missing", F.col("scheduled") - F.col("seen")).select(
         "service_date", "direction", "scheduled", "cancelled", "seen", "missing", "seats"
     )
+
+
+def flight_punctuality(schedule: DataFrame, movements: DataFrame, window_hours: float = MOVEMENT_GAP_HOURS) -> DataFrame:
+    """Delays per service date, terminal and direction, from each flight's tracked time nearest to its plan.
+
+    An arrival is timed by a runway event, a departure by a gate event, of its flight
+    number within ``window_hours`` of the plan; on ties the earlier counts, and without
+    one the flight is untracked. Cancelled flights are left out. Flights meet only the
+    events of three time buckets around their plan, so a flight number that recurs for
+    years is never compared as a whole.
+    """
+    width = F.lit(window_hours * 3_600e6)
+    events = movement_events(movements).where("stage in ('Runway', 'Gate')").select(
+        "flight_id", "event_timestamp", F.when(F.col("stage") == "Runway", "arrival").otherwise("departure").alias("direction"),
+        F.floor(F.unix_micros("event_timestamp") / width).alias("_b"))
+    planned = F.floor(F.unix_micros("scheduled_time") / width)
+    flights = schedule.where("status != 'cancelled'").select(
+        "schedule_id", "flight_id", "service_date", "terminal", "direction", "scheduled_time", F.explode(F.array(*[planned + i for i in (-1, 0, 1)])).alias("_b"))
+    late = F.unix_micros("event_timestamp") - F.unix_micros("scheduled_time")
+    nearest = F.min(F.when(F.abs(late) <= width, F.struct(F.abs(late).alias("apart"), late.alias("late"))))
+    flights = flights.join(events, ["flight_id", "direction", "_b"], "left").groupBy("schedule_id", "service_date", "terminal", "direction").agg(nearest.alias("_nearest"))
+    delay = F.col("_nearest.late") / 60e6
+    return flights.groupBy("service_date", "terminal", "direction").agg(
+        F.count("*").alias("flights"), F.count("_nearest").alias("tracked"),
+        F.avg(delay).alias("mean_delay"), F.median(delay).alias("median_delay"), F.max(delay).alias("max_delay"))
+
+
+def tug_utilisation(movements: DataFrame, tz: str = "America/New_York") -> DataFrame:
+    """How long each tug was under way per local date, and how many tows it began.
+
+    A tow lasts from a tug's first to its last event in one movement. It is cut at the
+    midnights of ``tz`` (days with a clock change are an hour shorter or longer), and
+    minutes that several of a day's tows cover count once. No window is wider than a
+    tug's day.
+    """
+    events = assign_movements(movement_events(movements, "vehicle_id")).where("vehicle_id is not null")
+    tows = events.groupBy("vehicle_id", "flight_id", "movement_start").agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+    first_date = local_date("first", tz)
+    days = tows.select("vehicle_id", "first", "last", first_date.alias("_begun"), F.explode(F.sequence(first_date, local_date("last", tz))).alias("local_date"))
+
+    def midnight(date: Column) -> Column:
+        return F.to_utc_timestamp(date.cast("timestamp"), tz)
+
+    begins = F.col("_begun") == F.col("local_date")
+    days = days.select(
+        "vehicle_id", "local_date", begins.alias("_begins"),
+        F.unix_micros(F.greatest("first", midnight(F.col("local_date")))).alias("_from"),
+        F.unix_micros(F.least("last", midnight(F.date_add("local_date", 1)))).alias("_to")).where("_begins or _to > _from")
+    before = Window.partitionBy("vehicle_id", "local_date").orderBy("_from", "_to").rowsBetween(Window.unboundedPreceding, -1)
+    # What earlier tows reach into is covered already.
+    new = F.greatest(F.lit(0), F.col("_to") - F.greatest("_from", F.coalesce(F.max("_to").over(before), F.col("_from"))))
+    return days.withColumn("_new", new).groupBy("vehicle_id", "local_date").agg(
+        F.count_if("_begins").alias("tows"), (F.sum("_new") / 60e6).alias("busy_minutes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import alerts as A
+from tarmac.operators.common import join_on_keys
 from tarmac.plans.forecasting import passenger_spikes
 from tarmac.session import work_dir
 from tarmac.sources.sinks import append_table, read_if_exists
@@ -30,5 +31,6 @@ def combined_alerts(spark: SparkSession, tables_dir: str, alert_table: str | Non
     )
     path = alert_table or work_dir(spark, "alerts")
     sent = read_if_exists(spark, path, alerts.schema)
-    append_table(alerts if sent is None else alerts.exceptAll(sent), path)
+    # What an alert observed may change by the next run; what it is about does not.
+    append_table(alerts if sent is None else join_on_keys(alerts, sent, ["source", "entity", "ts", "rule"], "left_anti"), path)
     return spark.read.schema(alerts.schema).parquet(path)

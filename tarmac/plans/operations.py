@@ -69,6 +69,17 @@ def scheduled_vs_actual_flights(spark: SparkSession, tables_dir: str) -> DataFra
     return M.scheduled_vs_actual(t.flight_schedule, t.flight_movements)
 
 
+def flight_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late flights ran per service date, terminal and direction."""
+    t = Tables(spark, tables_dir)
+    return M.flight_punctuality(t.flight_schedule, t.flight_movements)
+
+
+def tug_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tows and busy minutes of each tug per US Eastern day."""
+    return M.tug_utilisation(Tables(spark, tables_dir).flight_movements)
+
+
 def enrich_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkpoint readings with terminal and checkpoint attributes; unknown ids kept and flagged."""
     t = Tables(spark, tables_dir)

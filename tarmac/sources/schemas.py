@@ -48,6 +48,14 @@ JOB_RUNS = _schema(
     ("run_id", L), ("job_name", S), ("attempt", I), ("started_at", TS), ("ended_at", TS),
     ("status", S), ("error_message", S),
 )
+CHECKPOINT_LANES = _schema(("lane_id", S), ("terminal", S), ("checkpoint", S), ("passengers_per_hour", L))
+FORECAST_FACT = _schema(
+    ("run_ts", TS), ("counter_id", S), ("timestamp", NTZ), ("forecast", D), ("lower_bound", D), ("upper_bound", D)
+)
+FORECAST_MODELS = _schema(
+    ("model_id", L), ("counter_id", S), ("trained_at", TS), ("status", S), ("n_rows", L),
+    ("first_ds", NTZ), ("last_ds", NTZ), ("sigma", D),
+)
 TERMINALS = _schema(("id", S), ("name", S), ("total_gates", L))
 CHECKPOINTS = _schema(("id", S), ("type", S), ("typical_wait_time_minutes", L))
 HOLIDAYS = _schema(("holiday_date", DATE), ("holiday", S))
@@ -60,6 +68,9 @@ TABLES: dict[str, T.StructType] = {
     "traffic_history": TRAFFIC_HISTORY,
     "flight_schedule": FLIGHT_SCHEDULE,
     "job_runs": JOB_RUNS,
+    "checkpoint_lanes": CHECKPOINT_LANES,
+    "forecast_fact": FORECAST_FACT,
+    "forecast_models": FORECAST_MODELS,
     "terminals": TERMINALS,
     "checkpoints": CHECKPOINTS,
     "holidays": HOLIDAYS,

@@ -1,4 +1,4 @@
-"""Streaming silver ingestion, wait-time alerts and hourly checkpoint totals."""
+"""Streaming silver ingestion, wait-time alerts, hourly checkpoint totals and the flight board."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from tarmac.functions.times import read_feed_time
 from tarmac.operators import silver
 from tarmac.operators.alerts import WAIT_MINUTES, wait_alerts_of
+from tarmac.operators.movements import gate_of, movement_events, stage_of
 from tarmac.sources import schemas
+from tarmac.sources.sinks import read_if_exists
 
 FEED_SCHEMAS = {
     "movements": schemas.FLIGHT_MOVEMENTS,
@@ -101,6 +103,46 @@ def stream_hourly_series(spark: SparkSession, landing_dir: str, out_dir: str, ch
     return _run(out, out_dir, checkpoint)
 
 
+def _last_seen(events: DataFrame) -> DataFrame:
+    """One row per flight: its latest event, ties by landing time, status and vehicle."""
+    latest = F.max(F.struct("event_timestamp", "received_at", "status", "vehicle_id"))
+    return events.groupBy("flight_id").agg(latest.alias("_last")).select("flight_id", "_last.*")
+
+
+def stream_flight_board(spark: SparkSession, landing_dir: str, board_dir: str, checkpoint: str, fmt: str = "parquet",
+                        max_files_per_trigger: int | None = None):
+    """Update the board of where each flight was last seen as movement records land.
+
+    The board has one row per flight number. Each batch merges its latest events into
+    the version before it and writes a version of its own, so a repeated batch gives
+    the same board and readers never see half of one. Newer events always win, however
+    late the others land.
+    """
+    versions = T.StructType([T.StructField("version", T.LongType())])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = _last_seen(movement_events(batch, "vehicle_id", "received_at"))
+        done = read_if_exists(session, f"{board_dir}/versions", versions)
+        before = None if done is None else done.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+        if before is not None:
+            seen = _last_seen(seen.unionByName(session.read.schema(seen.schema).parquet(f"{board_dir}/board-{before}")))
+        seen.write.mode("overwrite").parquet(f"{board_dir}/board-{batch_id}")
+        session.createDataFrame([(batch_id,)], versions).write.mode("append").parquet(f"{board_dir}/versions")
+
+    src = landed_stream(spark, landing_dir, schemas.FLIGHT_MOVEMENTS, fmt, max_files_per_trigger)
+    query = src.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def read_flight_board(spark: SparkSession, board_dir: str) -> DataFrame:
+    """The latest complete board: each flight's last stage, gate, tug and time."""
+    version = spark.read.parquet(f"{board_dir}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{board_dir}/board-{version}").select(
+        "flight_id", stage_of(F.col("status")).alias("stage"), gate_of(F.col("status")).alias("gate"), "vehicle_id", "event_timestamp", "received_at")
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A streaming file sink read back through its commit log (only committed files)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
