@@ -10,8 +10,8 @@ What keeps this linear where a third of all documents are copies of one text:
 
 - documents with equal sets are one set from the start;
 - a shingle that no other set has can't be part of an overlap. Sets with too many
-  of them are dropped before any join, first by their prefixes, then by all
-  shingles of the sets that are left;
+  of them are dropped before any join, first by a fixed share of all shingles,
+  then by all shingles of the sets that are left;
 - every set is first compared with one hub per prefix shingle. Only pairs of groups
   in different components of those links are compared afterwards, and only if what
   both have in common with the hub leaves room for a link.
@@ -60,16 +60,16 @@ def _heads(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
-def _prefixes(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(shingle, set_id) of each set's first shingles in the order of their hashes: one more than a partner may lack."""
+def _share_of_shingles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
+    """(shingle, set_id) for the shingles whose hash lies in the lowest ``share`` of the range."""
+    limit = np.uint64(min(2**64 - 1, int(share * 2**64)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, value, row, size, name in _sets(batch.column(0), shingle):
-                place = np.arange(len(value)) - (np.cumsum(size) - size)[row]
-                first = place <= (size * (100 - percent) // 100)[row]
+            for _, _, value, row, _, name in _sets(batch.column(0), shingle):
+                low = value <= limit
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(value[first].view(np.int64)), pa.array(name[row[first]].view(np.int64))], names=["shingle", "set_id"])
+                    [pa.array(value[low].view(np.int64)), pa.array(name[row[low]].view(np.int64))], names=["shingle", "set_id"])
 
     return docs.mapInArrow(read, "shingle bigint, set_id bigint")
 
@@ -124,8 +124,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     units = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
 
-    # Partners share a shingle of both their prefixes, so a set whose whole prefix is its own has none.
-    lone = _lone(_prefixes(docs.select("text"), shingle, percent)).groupBy("set_id").agg(F.count("*").alias("lone"))
+    # Sets with more lone shingles than a partner may lack have none. Half as many again tell for most.
+    lone = _lone(_share_of_shingles(docs.select("text"), shingle, min(1.0, 1.5 * (1 - percent / 100)))).groupBy("set_id").agg(F.count("*").alias("lone"))
     left = units.join(lone, "set_id", "left").where(F.coalesce("lone", F.lit(0)) <= spare).where("doc_id is not null")
     left = stored(left.select("set_id"), "sets-left")
     sets = _whole_sets(docs.select("text"), shingle, left).join(left, "set_id", "left_semi")
