@@ -124,16 +124,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     units = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
 
-    # Sets with more lone shingles than a partner may lack have none. Half as many again tell for most.
-    lone = _lone(_share_of_shingles(docs.select("text"), shingle, min(1.0, 1.5 * (1 - percent / 100)))).groupBy("set_id").agg(F.count("*").alias("lone"))
+    # Sets with more lone shingles than a partner may lack have none. Twice as many tell for most.
+    lone = _lone(_share_of_shingles(docs.select("text"), shingle, min(1.0, 2 * (1 - percent / 100)))).groupBy("set_id").agg(F.count("*").alias("lone"))
     left = units.join(lone, "set_id", "left").where(F.coalesce("lone", F.lit(0)) <= spare).where("doc_id is not null")
     left = stored(left.select("set_id"), "sets-left")
     sets = _whole_sets(docs.select("text"), shingle, left).join(left, "set_id", "left_semi")
-    sets = stored(sets.dropDuplicates(["set_id"]), "sets")
+    # Every shingle of these sets is shuffled, and small numbers take less room there than ids.
+    sets = stored(sets.dropDuplicates(["set_id"]).withColumn("number", F.monotonically_increasing_id()), "sets")
 
-    lone = _lone(sets.select(F.explode("shingles").alias("shingle"), "set_id")).groupBy("set_id").agg(F.collect_list("shingle").alias("lone"))
+    lone = _lone(sets.select(F.explode("shingles").alias("shingle"), F.col("number").alias("set_id")))
+    lone = lone.groupBy(F.col("set_id").alias("number")).agg(F.collect_list("shingle").alias("lone"))
     sets = (
-        sets.join(lone, "set_id", "left")
+        sets.join(lone, "number", "left")
         .select("set_id", F.size("shingles").alias("n"), F.sort_array(F.array_except("shingles", F.coalesce("lone", F.array().cast("array<bigint>")))).alias("shared"))
         .where(F.col("n") - F.size("shared") <= spare)
     )
