@@ -10,8 +10,7 @@ What keeps this linear where a third of all documents are copies of one text:
 
 - documents with equal sets are one set from the start;
 - a shingle that no other set has can't be part of an overlap. Sets with too many
-  of them are dropped before any join, first by a fixed share of all shingles,
-  then by all shingles of the sets that are left;
+  of them are dropped before any join, as a fixed share of all shingles tells;
 - every set is first compared with one hub per prefix shingle. Only pairs of groups
   in different components of those links are compared afterwards, and only if what
   both have in common with the hub leaves room for a link.
@@ -124,21 +123,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     units = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
 
-    # Sets with more lone shingles than a partner may lack have none. Twice as many tell for most.
-    lone = _lone(_share_of_shingles(docs.select("text"), shingle, min(1.0, 2 * (1 - percent / 100)))).groupBy("set_id").agg(F.count("*").alias("lone"))
-    left = units.join(lone, "set_id", "left").where(F.coalesce("lone", F.lit(0)) <= spare).where("doc_id is not null")
-    left = stored(left.select("set_id"), "sets-left")
-    sets = _whole_sets(docs.select("text"), shingle, left).join(left, "set_id", "left_semi")
-    # Every shingle of these sets is shuffled, and small numbers take less room there than ids.
-    sets = stored(sets.dropDuplicates(["set_id"]).withColumn("number", F.monotonically_increasing_id()), "sets")
-
-    lone = _lone(sets.select(F.explode("shingles").alias("shingle"), F.col("number").alias("set_id")))
-    lone = lone.groupBy(F.col("set_id").alias("number")).agg(F.collect_list("shingle").alias("lone"))
-    sets = (
-        sets.join(lone, "number", "left")
-        .select("set_id", F.size("shingles").alias("n"), F.sort_array(F.array_except("shingles", F.coalesce("lone", F.array().cast("array<bigint>")))).alias("shared"))
-        .where(F.col("n") - F.size("shared") <= spare)
-    )
+    # Sets with more lone shingles than a partner may lack have none. A share of the shingles, the first in the order of prefixes, tells for most.
+    lone = _lone(_share_of_shingles(docs.select("text"), shingle, min(1.0, 2 * (1 - percent / 100))))
+    lone = lone.groupBy(F.col("set_id").alias("lone_id")).agg(F.collect_list("shingle").alias("lone"))
+    left = units.join(lone, F.col("set_id") == F.col("lone_id"), "left").select("set_id", "doc_id", "n", F.coalesce("lone", F.array().cast("array<bigint>")).alias("lone"))
+    left = stored(left.where(F.size("lone") <= spare).where("doc_id is not null").select("set_id", "lone"), "sets-left")
+    sets = _whole_sets(docs.select("text"), shingle, left.select("set_id")).dropDuplicates(["set_id"]).join(left, "set_id")
+
+    # A set can lack only so many shingles of a partner's, and lone ones are among them: the more it has, the shorter its prefix.
+    sets = sets.select("set_id", F.size("shingles").alias("n"), F.sort_array(F.array_except("shingles", "lone")).alias("shared"))
     prefix = F.slice("shared", 1, (spare - F.col("n") + F.size("shared") + 1).cast("int"))
     sets = stored(sets.withColumn("prefix", prefix), "shared-sets")
 
