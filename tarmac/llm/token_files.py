@@ -32,6 +32,10 @@ REMEMBERED = 1_000_000
 #: Letters that no tokenizer step joins with an ASCII character after them.
 HEAD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-\x7F]*)")
 
+#: Small letters whose bytes the vocabulary writes as they are in Latin-1, but for these two.
+LETTERS = re.compile(r"[a-zà-öø-ÿ]+")
+BYTE_LEVEL = {0xA0: 322, 0xAD: 323}
+
 
 class _WordIds(dict):
     """Ids of the words met so far, as little-endian 32-bit integers.
@@ -46,6 +50,7 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
 
     def learn(self, words: set[str]) -> None:
         """Encode the words that are new, all at once: letters before an ASCII end apart from it."""
@@ -56,7 +61,14 @@ class _WordIds(dict):
             if (cut := HEAD.fullmatch(word)) and "<|" not in word:
                 parts[word] = (cut[1].lower(), cut[2])
         new = [x for x in {x for cut in parts.values() for x in cut} if x not in self]
-        for x, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # Letters alone are one word to the tokenizer, so its vocabulary model can take them as they are.
+        others = []
+        for x in new:
+            if LETTERS.fullmatch(x):
+                self[x] = array("I", [token.id for token in self.model.tokenize(x.encode().decode("latin-1").translate(BYTE_LEVEL))]).tobytes()
+            else:
+                others.append(x)
+        for x, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self[x] = array("I", encoded.ids).tobytes()
         for word, cut in parts.items():
             self[word] = b"".join(map(self.__getitem__, cut))
