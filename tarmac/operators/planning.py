@@ -81,3 +81,28 @@ def curbside_load(entries: DataFrame, trained_at: Column, hours: int = HOURS_AHE
         of("drop_offs", F.col("yhat")).alias("drop_offs"), of("pick_ups", F.col("yhat")).alias("pick_ups"), of("vehicles", half).alias("half"))
     vehicles = F.col("drop_offs") + F.col("pick_ups")
     return lots.select("lot_id", "hour", vehicles.alias("vehicles"), "drop_offs", "pick_ups", (vehicles - F.col("half")).alias("lower"), (vehicles + F.col("half")).alias("upper"))
+
+
+def staff_utilisation(readings: DataFrame, lanes: DataFrame) -> DataFrame:
+    """(terminal, checkpoint, ds, lanes, y): the share of its reporting lanes' capacity that a checkpoint used per hour.
+
+    Hours without readings have 0 lanes and a null ``y``; so has an hour whose capacity isn't
+    above 0. Checkpoints with fewer than two known hours are left out, as they can't be forecast.
+    """
+    known = readings.where("passenger_throughput is not null").select("lane_id", F.date_trunc("hour", "recorded_timestamp").alias("ds"), "passenger_throughput")
+    by_lane = known.groupBy("lane_id", "ds").agg(F.sum("passenger_throughput").alias("passengers"))
+    capacity = F.sum("passengers_per_hour")
+    hours = by_lane.join(lanes.select("lane_id", *CHECKPOINT, "passengers_per_hour"), "lane_id").groupBy(*CHECKPOINT, "ds").agg(
+        F.count("*").alias("lanes"), F.when(capacity > 0, F.sum("passengers") / capacity).alias("y"))
+    bounds = hours.groupBy(*CHECKPOINT).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("y").alias("known")).where("known >= 2")
+    filled = join_on_keys(S.hour_grid(bounds, CHECKPOINT), hours, [*CHECKPOINT, "ds"], "left")
+    return filled.select(*CHECKPOINT, "ds", F.coalesce("lanes", F.lit(0)).cast("bigint").alias("lanes"), "y")
+
+
+def staff_utilisation_forecast(used: DataFrame, trained_at: Column, hours: int = HOURS_AHEAD) -> DataFrame:
+    """Known and forecast utilisation per checkpoint for its past hours and the next ones, from :func:`staff_utilisation`."""
+    models = FC.fit_models(used, CHECKPOINT, trained_at=trained_at)
+    line = FC.predict(FC.future_grid(used, CHECKPOINT, hours), models, CHECKPOINT)
+    return join_on_keys(line, used, [*CHECKPOINT, "ds"], "left").select(
+        *CHECKPOINT, F.col("ds").alias("hour"), "lanes", F.col("y").alias("utilisation"),
+        F.col("yhat").alias("forecast"), F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +118,25 @@ def recent_vs_baseline(series: DataFrame, keys: str | Sequence[str] = "counter_i
         *keys, "ds", F.col("y").alias("actual"), "baseline", "deviation", diff.alias("diff"),
         (F.abs(diff) <= F.lit(band) * F.col("deviation")).alias("within"),
     )
+
+
+def repaired_series(series: DataFrame, keys: str | Sequence[str] = "counter_id", deviations: float = 3.0) -> DataFrame:
+    """Every hour of a series with a verdict on its ``y`` and a ``value`` fit to train on.
+
+    ``verdict`` is ``missing``, ``negative``, ``outlier`` (over ``deviations`` population
+    deviations from the mean of all ``y`` that aren't negative) or ``kept``. Hours not kept
+    take the mean of the kept ones in the same hour of the week, else of all kept ones.
+    A series has 8,760 hours a year, so one task can hold it.
+    """
+    keys = key_list(keys)
+    own = Window.partitionBy(*keys)
+    y = F.col("y")
+    usable = F.when(y >= 0, y)
+    limit = F.lit(deviations) * F.stddev_pop(usable).over(own)
+    # Room for rounding, so that a count exactly at the limit is kept.
+    far = (F.abs(y - F.avg(usable).over(own)) > limit * (1 + 1e-12)) & (F.min(usable).over(own) < F.max(usable).over(own))
+    verdict = F.when(y.isNull(), "missing").when(y < 0, "negative").when(far, "outlier").otherwise("kept")
+    judged = series.select(*keys, "ds", "y", verdict.alias("verdict"), hour_of_week_slot("ds").alias("_slot"))
+    kept = F.when(F.col("verdict") == "kept", y)
+    typical = F.coalesce(F.avg(kept).over(Window.partitionBy(*keys, "_slot")), F.avg(kept).over(own))
+    return judged.select(*keys, "ds", "y", "verdict", F.coalesce(kept, typical).alias("value"))

@@ -25,3 +25,11 @@ def curbside_load(spark: SparkSession, tables_dir: str, as_of: str | None = REFE
     checkpoint_dir(spark)
     bookings = C.booking_current(C.booking_state(Tables(spark, tables_dir).vendor_bookings))
     return P.curbside_load(P.curbside_entries(bookings).checkpoint(), run_clock(as_of))
+
+
+def staff_utilization_forecast(spark: SparkSession, tables_dir: str, as_of: str | None = REFERENCE_CLOCK) -> DataFrame:
+    """How much of its lanes' capacity each checkpoint uses per hour, past and next 72 hours."""
+    checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    readings = C.readings_current(C.reading_state(t.checkpoint_metrics))
+    return P.staff_utilisation_forecast(P.staff_utilisation(readings, t.checkpoint_lanes).checkpoint(), run_clock(as_of))
