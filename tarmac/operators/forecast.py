@@ -8,15 +8,13 @@ where rows far from the previous solve weigh less (Huber weights ``W``):
 
     (XᵀWX + σ²·diag(1/s²)) β = XᵀWy
 
-Each solve needs only such sums, so no task ever holds a whole series:
+An hourly series has 8,760 rows a year, however large the data: more data means
+more series. So one task can hold a series, and Spark spreads the series:
 
 1. one grouped aggregate gives each series' span, scale and median;
-2. training rows are spread over (series, bucket) partitions, where a
-   series gets one bucket per ``rows_per_bucket`` rows, so a hot series is
-   split across many tasks;
-3. ``mapInArrow`` turns each partition into per-series partial sums;
-4. ``mapInPandas`` adds a series' few partial sums and solves its
-   small system; the next pass joins the coefficients to the rows.
+2. the rows (series, time, value) are shuffled once, by series, and get their
+   design terms after it, in the JVM;
+3. one Arrow step per series runs all solves.
 
 The model table has one row per series; scoring is a join of the grid to the
 model rows and a dot product in built-in array functions, so prediction never
@@ -225,56 +223,29 @@ def series_spans(series: DataFrame, keys: Sequence[str], spec: ModelSpec, ds: st
     )
 
 
-def _partial_sums_fn(keys: list[str], p: int):
-    """Weighted normal-equation sums of each series and bucket: upper(XᵀWX) ++ XᵀWy ++ [n, limited squares]."""
-    iu = np.triu_indices(p)
+def _solve_series(keys: list[str], spec: ModelSpec, passes: int):
+    """A function from one series' rows to its coefficients and the variance that its interval needs."""
+    prior_precision = np.diag(1.0 / spec.prior_scales() ** 2)
 
-    def run(batches):
-        acc, types = {}, None
-        for batch in batches:
-            names = [*keys, "_bucket"]
-            types = [batch.schema.field(k).type for k in names]
-            x = batch.column("_x").flatten().to_numpy().reshape(-1, p)
-            ys, r, s = (batch.column(c).to_numpy() for c in ("_ys", "_r", "_s"))
-            r, limit = np.abs(r), HUBER * s
+    def solve(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("_ds", "ascending"), ("_ys", "ascending")]).combine_chunks()
+        x = rows.column("_x").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        y = rows.column("_ys").to_numpy()
+        beta, s2 = np.append(rows.column("_level")[0].as_py(), np.zeros(x.shape[1] - 1)), 1.0
+        for _ in range(passes):
+            r, limit = np.abs(y - x @ beta), HUBER * math.sqrt(s2)
             xw = x * np.where(r > limit, limit / np.maximum(r, limit), 1.0)[:, None]
-            squares = np.minimum(r, limit) ** 2
-            group = batch.select(names).to_pandas().groupby(names, dropna=False, sort=False).ngroup().to_numpy()
-            for g in np.unique(group):
-                at = np.flatnonzero(group == g)
-                key = tuple(batch.column(k)[int(at[0])].as_py() for k in names)
-                part = np.concatenate([(x[at].T @ xw[at])[iu], xw[at].T @ ys[at], [len(at), squares[at].sum()]])
-                acc[key] = part if key not in acc else acc[key] + part
-        if acc:
-            columns = [pa.array(c, t) for c, t in zip(zip(*acc), types)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(acc.values()), pa.list_(pa.float64()))], names=[*keys, "_bucket", "_stats"])
-
-    return run
-
-
-def _solve_fn(keys: list[str], spec: ModelSpec, p: int):
-    prior_precision = 1.0 / spec.prior_scales() ** 2
-    iu = np.triu_indices(p)
-    m = len(iu[0])
-
-    def solve(parts):
-        v = np.sum([np.asarray(x["_stats"], dtype=float) for x in parts], axis=0)
-        a = np.zeros((p, p))
-        a[iu] = v[:m]
-        a += np.triu(a, 1).T
-        s2 = max(v[m + p + 1] / (v[m + p] * HUBER_VARIANCE), SIGMA2_FLOOR)
-        lhs = a + s2 * np.diag(prior_precision)
-        try:
-            return np.linalg.solve(lhs, v[m:m + p]).tolist(), math.sqrt(s2)
-        except np.linalg.LinAlgError:
-            return np.linalg.lstsq(lhs, v[m:m + p], rcond=None)[0].tolist(), math.sqrt(s2)
-
-    def run(batches):
-        for pdf in batches:
-            solved = [solve(parts) for parts in pdf["_parts"]]
-            yield pdf[keys].assign(coefficients=[c for c, _ in solved], _s=[s for _, s in solved])
-
-    return run
+            s2 = max(np.mean(np.minimum(r, limit) ** 2) / HUBER_VARIANCE, SIGMA2_FLOOR)
+            lhs = xw.T @ x + s2 * prior_precision
+            try:
+                beta = np.linalg.solve(lhs, xw.T @ y)
+            except np.linalg.LinAlgError:
+                beta = np.linalg.lstsq(lhs, xw.T @ y, rcond=None)[0]
+        widest = np.quantile(np.abs(y - x @ beta), spec.interval, method="inverted_cdf")
+        solved = {"coefficients": pa.array([beta.tolist()]), "sigma2_scaled": pa.array([max((widest / spec.z) ** 2, SIGMA2_FLOOR)])}
+        return pa.table({**{k: rows.column(k).slice(0, 1) for k in keys}, **solved})
+
+    return solve
 
 
 def _dot(x: Column, beta: Column) -> Column:
@@ -288,23 +259,8 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _with_residual(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_r", F.col("_ys") - _dot(F.col("_x"), F.col("coefficients")))
-
-
-def _refit(fitted: DataFrame, keys: list[str], key_fields: list, spec: ModelSpec) -> DataFrame:
-    """(keys, coefficients, _s) of the next pass; only each series' few sums are shuffled."""
-    parts_schema = T.StructType([*key_fields, T.StructField("_bucket", T.LongType()), T.StructField("_stats", T.ArrayType(T.DoubleType()))])
-    rows = _with_residual(fitted).select(*keys, "_bucket", "_x", "_ys", "_r", "_s")
-    parts = rows.mapInArrow(_partial_sums_fn(keys, spec.n_terms), parts_schema)
-    parts = parts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_bucket", "_stats"))).alias("_parts"))
-    solved_schema = T.StructType([*key_fields, T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("_s", T.DoubleType())])
-    return parts.mapInPandas(_solve_fn(keys, spec, spec.n_terms), solved_schema)
-
-
 def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = HOURLY, ds: str = "ds",
-               y: str = "y", trained_at: Column | None = None, rows_per_bucket: int = 1_000_000,
-               passes: int = 6) -> DataFrame:
+               y: str = "y", trained_at: Column | None = None, passes: int = 6) -> DataFrame:
     """Fit one model per series; one model-table row per series key.
 
     ``status`` is ``'ok'`` for series with at least two distinct training
@@ -312,9 +268,9 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     a value counts, null ``y`` rows are ignored. Starting from the median, each of
     ``passes`` solves weighs rows by their distance from the previous fit (Huber
     weights), so isolated spikes (a counter glitch reporting 100,000 passengers)
-    hardly bend the curve. The rows and each pass's few coefficients are
-    written to the shared folder, so every pass is one scan. Intervals hold the share ``spec.interval`` of all
-    training rows. The coefficients are the same for the same input.
+    hardly bend the curve. Intervals hold the share ``spec.interval`` of all training
+    rows. The coefficients are the same for the same input. They are written to the
+    shared folder, so that using the models twice doesn't fit them twice.
     """
     keys = key_list(keys)
     single = not keys
@@ -323,29 +279,19 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
         keys = ["_series"]
     ds_type = series.schema[ds].dataType
     spans = series_spans(series, keys, spec, ds, y)
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(rows_per_bucket)))
-    fit_spans = spans.where("_fit").select(*keys, "first_ds", "last_ds", "y_scale", "_median", "yearly_on", "reg_mean", "reg_std", buckets.alias("_buckets"))
+    fit_spans = spans.where("_fit").select(*keys, "first_ds", "last_ds", "y_scale", "_median", "yearly_on", "reg_mean", "reg_std")
     ds_i = _instant(F.col(ds), ds_type)
     cols = [*keys, ds_i.alias("_ds"), F.col(y).cast("double").alias("_y")]
     cols += [F.col(c) for c in {spec.holiday_col} if spec.holidays]
     cols += [F.col(s.condition) for s in spec.seasonalities if s.condition]
     cols += [F.col(r) for r in spec.regressors]
     train = series.select(*cols).where(F.col("_y").isNotNull() & ~F.isnan("_y"))
-    train = join_on_keys(train, fit_spans, keys).withColumn("_bucket", F.pmod(F.xxhash64("_ds"), F.col("_buckets")).cast("bigint"))
-    # In one order, so that the sums don't depend on the shuffle.
-    train = train.repartition(*keys, "_bucket").sortWithinPartitions(*keys, "_bucket", "_ds", "_y")
+    # Shuffled before the design terms are added, which are sixty times as wide.
+    train = join_on_keys(train, fit_spans, keys).repartition(*keys)
     x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"), F.col("reg_mean"), F.col("reg_std"))
-    level = F.col("_median") / F.col("y_scale")
-    train = _written(train.select(*keys, "_bucket", x.alias("_x"), (F.col("_y") / F.col("y_scale")).alias("_ys"), level.alias("_level")), "fit-rows")
-    key_fields = [series.schema[k] for k in keys]
-    start = F.concat(F.array("_level"), F.array_repeat(F.lit(0.0), spec.n_terms - 1))
-    fitted = train.withColumns({"coefficients": start, "_s": F.lit(1.0)})
-    for _ in range(passes):
-        solved = _written(_refit(fitted, keys, key_fields, spec), "fit-pass")
-        fitted = join_on_keys(train, solved, keys)
-    widest = F.percentile_approx(F.abs("_r"), F.lit(spec.interval), F.lit(10_000))
-    sigma = _with_residual(fitted).groupBy(*keys).agg(
-        F.first("coefficients").alias("coefficients"), F.greatest(F.pow(widest / F.lit(spec.z), 2), F.lit(SIGMA2_FLOOR)).alias("sigma2_scaled"))
+    scaled = [(F.col(c) / F.col("y_scale")).alias(name) for c, name in (("_y", "_ys"), ("_median", "_level"))]
+    schema = T.StructType([*(series.schema[k] for k in keys), T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("sigma2_scaled", T.DoubleType())])
+    sigma = _written(train.select(*keys, "_ds", x.alias("_x"), *scaled).groupBy(*keys).applyInArrow(_solve_series(keys, spec, passes), schema), "fits")
     knots = F.slice("coefficients", 3, spec.n_knots) if spec.n_knots else F.array(F.lit(0.0))
     rate = F.aggregate(knots, F.lit(0.0), lambda total, c: total + F.abs(c)) / F.lit(max(spec.n_knots, 1))
     solved = sigma.withColumn("knot_rate", rate)

@@ -1,8 +1,7 @@
 """The distributed forecast fit against a direct NumPy solve of the same model.
 
 Each test builds its own small hourly series, including a null value, a single
-spike, a series with one row and a series large enough to be split over many
-buckets, then compares the Spark fit and scores with the closed-form answer.
+spike and a series with one row, then compares the Spark fit and scores with the closed-form answer.
 """
 
 from __future__ import annotations
@@ -94,7 +93,7 @@ def local(pdf: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize("passes", [1, 6])
 def test_fit_matches_numpy(spark, history, passes):
-    models = fit_models(history, "counter_id", passes=passes, rows_per_bucket=97).toPandas()
+    models = fit_models(history, "counter_id", passes=passes).toPandas()
     expected = brute_force(local(history.toPandas()), passes)
     by_key = models.set_index("counter_id")
     assert by_key.loc["C", "status"] == "failed"
@@ -107,13 +106,13 @@ def test_fit_matches_numpy(spark, history, passes):
         assert row["y_scale"] == pytest.approx(scale)
 
 
-def test_bucket_split_does_not_change_the_fit(spark, history):
-    one = fit_models(history, "counter_id", rows_per_bucket=1_000_000).orderBy("counter_id").toPandas()
-    many = fit_models(history, "counter_id", rows_per_bucket=50).orderBy("counter_id").toPandas()
-    for a, b in zip(one.itertuples(), many.itertuples()):
+def test_order_and_partitions_of_the_rows_do_not_change_the_fit(spark, history):
+    one = fit_models(history.coalesce(1), "counter_id").orderBy("counter_id").toPandas()
+    many = fit_models(history.repartition(13, "ds").orderBy(F.rand(3)), "counter_id").orderBy("counter_id").toPandas()
+    for a, b in zip(one.itertuples(), many.itertuples(), strict=True):
         assert a.status == b.status
         if a.status == "ok":
-            np.testing.assert_allclose(a.coefficients, b.coefficients, rtol=1e-8, atol=1e-10)
+            np.testing.assert_array_equal(a.coefficients, b.coefficients)
 
 
 def test_weights_limit_the_glitch(spark, history):
