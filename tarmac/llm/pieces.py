@@ -34,7 +34,7 @@ LONGEST = 48
 #: Texts that are encoded at a time.
 ROWS = 500
 #: Two to this power consecutive rows make a block, whose different words one task holds.
-BLOCK_BITS = 12
+BLOCK_BITS = 13
 
 
 def _processor(model_file: str):
@@ -170,30 +170,37 @@ def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
 
 
 class _Ids(dict):
-    """Ids of words, as the bytes of 32-bit integers; characters without piece become bytes."""
+    """Ids of words, as the bytes of 32-bit integers; characters without piece become bytes.
+
+    A segment that begins with a space is kept as the word that it makes, others apart.
+    """
 
     def __init__(self, model_file: str):
         super().__init__()
-        self.segments: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
         self.model = _processor(model_file)
-        self.number = {self.model.id_to_piece(i): i for i in range(self.model.get_piece_size())}
+        self.piece = {self.model.id_to_piece(i): array("i", [i]).tobytes() for i in range(self.model.get_piece_size())}
         self.first_byte = self.model.piece_to_id("<0x00>")
 
     def clear(self) -> None:
         super().clear()
-        self.segments.clear()
+        self.inner.clear()
 
-    def learn(self, encoded: Iterable[pa.StringScalar]) -> None:
+    def learn(self, encoded: pa.StringArray) -> None:
         """Take segments as their pieces with a space between them."""
-        for pieces in encoded:
-            pieces = pieces.as_py()
-            ids = []
-            for piece in pieces.split(" "):
-                ids += [self.number[piece]] if piece in self.number else [self.first_byte + b for b in piece.encode()]
-            self.segments[pieces.replace(" ", "")] = array("i", ids).tobytes()
+        for pieces in encoded.to_pylist():
+            try:
+                ids = b"".join([self.piece[x] for x in pieces.split(" ")])
+            except KeyError:
+                ids = b"".join([self.piece.get(x) or array("i", [self.first_byte + b for b in x.encode()]).tobytes() for x in pieces.split(" ")])
+            segment = pieces.replace(" ", "")
+            if segment[0] == SPACE:
+                self[segment[1:]] = ids
+            else:
+                self.inner[segment] = ids
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = b"".join(self.segments.get(x) or self._alone(x) for x in _segments(word))
+        self[word] = b"".join([(self.get(x[1:]) if x[0] == SPACE else self.inner.get(x)) or self._alone(x) for x in _segments(word)])
         return self[word]
 
     def _alone(self, segment: str) -> bytes:
