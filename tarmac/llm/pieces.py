@@ -112,24 +112,27 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
     docs = docs.select(block, F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
     def different(batches):
-        current, words, seen = None, set(), set()
+        # A segment that begins with a space is known as the word that it makes.
+        current, words, inner = None, set(), set()
         for number, batch in _by_block(batches):
             if number != current:
-                current, words, seen = number, set(), set()
+                current, words, inner = number, set(), set()
             new = set()
             for text in batch.column("text"):
                 new.update(_words(text.as_py()))
             new -= words
+            found = {x for word in new for x in _segments(word) if _shared(x)}
+            segments = {x for x in found if (x[1:] not in words if x[0] == SPACE else x not in inner)}
             words |= new
-            segments = {x for word in new for x in _segments(word) if _shared(x)} - seen
-            seen |= segments
+            words.update(x[1:] for x in segments if x[0] == SPACE)
+            inner.update(x for x in segments if x[0] != SPACE)
             yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(number, len(segments))], names=["segment", "block"])
 
     def packed(batches):
         for number, batch in _by_block(batches):
             for first in range(0, len(batch), ROWS):
                 out = pa.BufferOutputStream()
-                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4))) as stream:
                     stream.write_batch(batch.slice(first, ROWS))
                 yield pa.RecordBatch.from_pydict({"block": pa.array([number]), "pieces": pa.nulls(1, pa.string()), "texts": pa.array([out.getvalue().to_pybytes()])})
 
