@@ -2,8 +2,8 @@
 
 An hourly series is a long table ``(keys…, ds, y)`` with one row per hour
 from a series' first to its last hour. Gap hours are rows too, so checks and
-forecasts see the real calendar. Everything here is a grouped aggregate or a
-per-series ``sequence`` explode; no step holds a whole series in one place.
+forecasts see the real calendar. Each known hour fills the gap up to the next one,
+so rows stay with their series, and Spark knows from the known hours how much a task gets.
 """
 
 from __future__ import annotations
@@ -56,19 +56,30 @@ def hourly_series(history: DataFrame, keys: str | Sequence[str] = "counter_id",
     hourly = rows.groupBy(*keys, hour.alias("ds")).agg(
         F.avg(F.col(value).cast("double")).alias("y"), F.count(F.lit(1)).alias("rows")
     )
-    bounds = hourly.groupBy(*keys).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-    grid = hour_grid(bounds, keys)
-    series = join_on_keys(grid, hourly, keys + ["ds"], "left")
-    return series.select(*keys, "ds", "y", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+    return fill_gaps(hourly, keys).select(*keys, "ds", "y", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def fill_gaps(values: DataFrame, keys: str | Sequence[str], ds: str = "ds", step: str = "INTERVAL 1 HOUR") -> DataFrame:
+    """``values`` and a row for each step missing between two of a series, null in its other columns.
+
+    Times are whole steps apart; rows without one are left out.
+    """
+    keys = key_list(keys)
+    step = F.expr(step)
+    following = F.lead(ds).over(Window.partitionBy(*keys).orderBy(ds))
+    # Of the last row, and of rows with the same time, only the row itself.
+    until = F.greatest(F.col(ds), following - step)
+    rows = values.where(F.col(ds).isNotNull()).withColumn("_until", until)
+    steps = rows.select("*", F.posexplode(F.sequence(F.col(ds), F.col("_until"), step)).alias("_after", "_step"))
+    own = {c: F.when(F.col("_after") == 0, F.col(c)) for c in values.columns if c not in keys}
+    return steps.select(*((own | {ds: F.col("_step")}).get(c, F.col(c)).alias(c) for c in values.columns))
 
 
 def fill_series(values: DataFrame, keys: Sequence[str], ds: str = "ds", y: str = "y",
                 step: str = "INTERVAL 1 HOUR", fill: Column | None = None) -> DataFrame:
     """Put an existing per-step table on a gap-free grid, filling gaps with ``fill``."""
     keys = key_list(keys)
-    bounds = values.groupBy(*keys).agg(F.min(ds).alias("first_ds"), F.max(ds).alias("last_ds"))
-    grid = hour_grid(bounds, keys, step=step, ds=ds)
-    out = join_on_keys(grid, values.select(*keys, ds, y), keys + [ds], "left")
+    out = fill_gaps(values.select(*keys, ds, y), keys, ds, step)
     if fill is not None:
         out = out.withColumn(y, F.coalesce(F.col(y), fill))
     return out
