@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.common import join_on_keys, key_list
+from tarmac.operators.common import key_list
 
 
 def history_since(history: DataFrame, start, ts: str = "timestamp",
@@ -111,19 +111,14 @@ def recent_vs_baseline(series: DataFrame, keys: str | Sequence[str] = "counter_i
 
     The series is a gap-free grid, so the last N rows are the hours after
     ``last_ds - N hours``. ``within`` is ``|diff| <= band · deviation``.
+    A series has 8,760 hours a year, so one task can hold it.
     """
     keys = key_list(keys)
-    last = series.groupBy(*keys).agg(F.max("ds").alias("__last"))
-    tagged = join_on_keys(series, last, keys).withColumn(
-        "__recent", F.col("ds") > F.col("__last") - F.make_dt_interval(hours=F.lit(recent_hours))
-    )
-    baseline = (
-        tagged.where(~F.col("__recent") & F.col("y").isNotNull())
-        .groupBy(*keys, F.hour("ds").alias("__hod"))
-        .agg(F.avg("y").alias("baseline"), F.stddev_samp("y").alias("deviation"))
-    )
-    recent = tagged.where("__recent").withColumn("__hod", F.hour("ds"))
-    out = join_on_keys(recent, baseline, keys + ["__hod"], "left")
+    last = F.max("ds").over(Window.partitionBy(*keys))
+    tagged = series.select(
+        *keys, "ds", "y", (F.col("ds") > last - F.make_dt_interval(hours=F.lit(recent_hours))).alias("_recent"), F.hour("ds").alias("_hour"))
+    earlier, same_hour = F.when(~F.col("_recent"), F.col("y")), Window.partitionBy(*keys, "_hour")
+    out = tagged.select("*", F.avg(earlier).over(same_hour).alias("baseline"), F.stddev_samp(earlier).over(same_hour).alias("deviation")).where("_recent")
     diff = F.col("y") - F.col("baseline")
     return out.select(
         *keys, "ds", F.col("y").alias("actual"), "baseline", "deviation", diff.alias("diff"),

@@ -40,3 +40,10 @@ def test_baseline_never_sends_the_hours_to_the_driver(history, capsys):
     baseline = S.seasonal_baseline(S.hourly_series(history))
     assert "Broadcast" not in executed_plan(baseline, capsys)
     assert baseline.count() == 40 * 168
+
+
+def test_recent_hours_are_compared_without_joins(history, capsys):
+    recent = S.recent_vs_baseline(S.hourly_series(history))
+    assert "Join" not in executed_plan(recent, capsys)
+    assert recent.count() == 40 * 48
+    assert recent.where("actual is not null and (diff <> 0 or not within)").count() == 0
