@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import series as S
+from tarmac.operators.forecast import retrain_candidates
 
 START = dt.datetime(2026, 3, 2)
 
@@ -47,3 +48,10 @@ def test_recent_hours_are_compared_without_joins(history, capsys):
     assert "Join" not in executed_plan(recent, capsys)
     assert recent.count() == 40 * 48
     assert recent.where("actual is not null and (diff <> 0 or not within)").count() == 0
+
+
+def test_retraining_joins_only_the_models(spark, history, capsys):
+    models = spark.createDataFrame([("C01", START)], "counter_id string, trained_at timestamp")
+    due = retrain_candidates(S.hourly_series(history), models, F.lit(START).cast("timestamp"), "counter_id")
+    assert executed_plan(due, capsys).split("== Initial Plan ==")[0].count("Join") == 1
+    assert {r.reason for r in due.collect()} == {"no_model", "stale"}
