@@ -55,3 +55,9 @@ def test_retraining_joins_only_the_models(spark, history, capsys):
     due = retrain_candidates(S.hourly_series(history), models, F.lit(START).cast("timestamp"), "counter_id")
     assert executed_plan(due, capsys).split("== Initial Plan ==")[0].count("Join") == 1
     assert {r.reason for r in due.collect()} == {"no_model", "stale"}
+
+
+def test_hours_to_train_on_are_read_without_joins(history, capsys):
+    known = S.hourly_series(history).where("y is not null")
+    assert "Join" not in executed_plan(known, capsys)
+    assert known.count() == history.count()
