@@ -94,11 +94,11 @@ def late_record_report(feeds: dict[str, DataFrame], late_hours: float = 2.0) ->
 
 def feed_freshness(feeds: dict[str, DataFrame], as_of: Column, max_hours_stale: float = 24.0) -> DataFrame:
     """Per feed: newest readable event, newest landing, event age at ``as_of`` and freshness; a feed without records is not fresh."""
-    times = reduce(DataFrame.unionByName, [feed_event_times(df, feed) for feed, df in feeds.items()])
-    names = times.sparkSession.createDataFrame([(feed,) for feed in feeds], "feed string")
-    agg = names.join(times, "feed", "left").groupBy("feed").agg(
-        F.max("event_time").alias("newest_event"), F.max("received_at").alias("newest_received")
-    )
+    agg = reduce(DataFrame.unionByName, [
+        feed_event_times(df, feed).agg(
+            F.lit(feed).alias("feed"), F.max("event_time").alias("newest_event"), F.max("received_at").alias("newest_received"))
+        for feed, df in feeds.items()
+    ])
     age = hours_between(as_of, F.col("newest_event"))
     return agg.select(
         "feed", "newest_event", "newest_received", age.alias("event_age_hours"),
