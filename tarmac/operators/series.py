@@ -38,13 +38,14 @@ def hour_grid(bounds: DataFrame, keys: Sequence[str], first: str = "first_ds", l
 
 
 def hourly_series(history: DataFrame, keys: str | Sequence[str] = "counter_id", ts: str = "timestamp",
-                  value: str = "passenger_count", dedupe: bool = True) -> DataFrame:
+                  value: str = "passenger_count", dedupe: bool = True, partitions: int | None = None) -> DataFrame:
     """Gap-free hourly series per key: ``(keys…, ds, y, rows)``.
 
     Rows with a null time are left out; identical rows count once when
     ``dedupe``. ``y`` is the mean of the hour's non-null values (NULL if none)
     and ``rows`` the number of rows in the hour, 0 for a gap hour. The grid
-    runs from each key's first to last hour.
+    runs from each key's first to last hour. ``partitions`` spreads the series over so
+    many tasks: their hours compress to a few bytes, so Spark would put millions into one.
     """
     keys = key_list(keys)
     rows = history.where(F.col(ts).isNotNull())
@@ -56,6 +57,8 @@ def hourly_series(history: DataFrame, keys: str | Sequence[str] = "counter_id",
     hourly = rows.groupBy(*keys, hour.alias("ds")).agg(
         F.avg(F.col(value).cast("double")).alias("y"), F.count(F.lit(1)).alias("rows")
     )
+    if partitions:
+        hourly = hourly.repartition(partitions, *keys)
     return fill_gaps(hourly, keys).select(*keys, "ds", "y", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 

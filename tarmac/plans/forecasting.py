@@ -106,7 +106,8 @@ def forecast_fit(spark: SparkSession, tables_dir: str, model_path: str | None =
 
 def future_grid(spark: SparkSession, tables_dir: str, periods: int = PERIODS) -> DataFrame:
     """Each counter's series hours plus ``periods`` hours after its last one."""
-    return FC.future_grid(traffic_series(spark, tables_dir), KEY, periods)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return FC.future_grid(traffic_series(spark, tables_dir, partitions), KEY, periods)
 
 
 def counter_forecast(spark: SparkSession, tables_dir: str, periods: int = PERIODS,

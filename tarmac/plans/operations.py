@@ -13,8 +13,8 @@ from tarmac.session import work_dir
 from tarmac.sources.tables import Tables
 
 
-def traffic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.hourly_series(Tables(spark, tables_dir).traffic_history, "counter_id", "timestamp", "passenger_count")
+def traffic_series(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return S.hourly_series(Tables(spark, tables_dir).traffic_history, "counter_id", "timestamp", "passenger_count", partitions=partitions)
 
 
 def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:

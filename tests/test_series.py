@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import series as S
 from tarmac.operators.forecast import retrain_candidates
+from tarmac.plans import forecasting
 
 START = dt.datetime(2026, 3, 2)
 
@@ -61,3 +62,10 @@ def test_hours_to_train_on_are_read_without_joins(history, capsys):
     known = S.hourly_series(history).where("y is not null")
     assert "Join" not in executed_plan(known, capsys)
     assert known.count() == history.count()
+
+
+def test_future_grid_is_spread_over_tasks(spark, history, tmp_path):
+    history.write.parquet(f"{tmp_path}/traffic_history.parquet")
+    grid = forecasting.future_grid(spark, str(tmp_path)).where("not is_future")
+    assert grid.select(F.spark_partition_id()).distinct().count() > 4
+    assert grid.count() == 40 * 24 * 60
