@@ -53,7 +53,7 @@ def test_recent_hours_are_compared_without_joins(history, capsys):
 
 def test_retraining_joins_only_the_models(spark, history, capsys):
     models = spark.createDataFrame([("C01", START)], "counter_id string, trained_at timestamp")
-    due = retrain_candidates(S.hourly_series(history), models, F.lit(START).cast("timestamp"), "counter_id")
+    due = retrain_candidates(S.hourly_series(history), models, F.lit(START + dt.timedelta(days=1)).cast("timestamp"), "counter_id")
     assert executed_plan(due, capsys).split("== Initial Plan ==")[0].count("Join") == 1
     assert {r.reason for r in due.collect()} == {"no_model", "stale"}
 
