@@ -223,6 +223,15 @@ def series_spans(series: DataFrame, keys: Sequence[str], spec: ModelSpec, ds: st
     )
 
 
+def with_spans(rows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row beside its series' span.
+
+    Hours compress so well that Spark may take millions of rows for a small table and send
+    them through the driver. The hint keeps them on the executors.
+    """
+    return join_on_keys(rows, spans.hint("shuffle_hash"), keys)
+
+
 def _solve_series(keys: list[str], spec: ModelSpec, passes: int):
     """A function from one series' rows to its coefficients and the variance that its interval needs."""
     prior_precision = np.diag(1.0 / spec.prior_scales() ** 2)
@@ -269,8 +278,8 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     ``passes`` solves weighs rows by their distance from the previous fit (Huber
     weights), so isolated spikes (a counter glitch reporting 100,000 passengers)
     hardly bend the curve. Intervals hold the share ``spec.interval`` of all training
-    rows. The coefficients are the same for the same input. They are written to the
-    shared folder, so that using the models twice doesn't fit them twice.
+    rows. The coefficients are the same for the same input. The models are written to the
+    shared folder, so that using them again reads neither the series nor fits them.
     """
     keys = key_list(keys)
     single = not keys
@@ -287,11 +296,11 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     cols += [F.col(r) for r in spec.regressors]
     train = series.select(*cols).where(F.col("_y").isNotNull() & ~F.isnan("_y"))
     # Shuffled before the design terms are added, which are sixty times as wide.
-    train = join_on_keys(train, fit_spans, keys).repartition(*keys)
+    train = with_spans(train, fit_spans, keys).repartition(*keys)
     x = design_vector(spec, F.col("_ds"), F.col("first_ds"), F.col("last_ds"), F.col("yearly_on"), F.col("reg_mean"), F.col("reg_std"))
     scaled = [(F.col(c) / F.col("y_scale")).alias(name) for c, name in (("_y", "_ys"), ("_median", "_level"))]
     schema = T.StructType([*(series.schema[k] for k in keys), T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("sigma2_scaled", T.DoubleType())])
-    sigma = _written(train.select(*keys, "_ds", x.alias("_x"), *scaled).groupBy(*keys).applyInArrow(_solve_series(keys, spec, passes), schema), "fits")
+    sigma = train.select(*keys, "_ds", x.alias("_x"), *scaled).groupBy(*keys).applyInArrow(_solve_series(keys, spec, passes), schema)
     knots = F.slice("coefficients", 3, spec.n_knots) if spec.n_knots else F.array(F.lit(0.0))
     rate = F.aggregate(knots, F.lit(0.0), lambda total, c: total + F.abs(c)) / F.lit(max(spec.n_knots, 1))
     solved = sigma.withColumn("knot_rate", rate)
@@ -309,7 +318,7 @@ def fit_models(series: DataFrame, keys: str | Sequence[str], spec: ModelSpec = H
     )
     if single:
         out = out.drop("_series")
-    return out
+    return _written(out, "models")
 
 
 def future_grid(series: DataFrame, keys: str | Sequence[str], periods: int, ds: str = "ds",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import series as S
-from tarmac.operators.forecast import retrain_candidates
+from tarmac.operators.forecast import HOURLY, retrain_candidates, series_spans, with_spans
 from tarmac.plans import forecasting
 
 START = dt.datetime(2026, 3, 2)
@@ -69,3 +69,11 @@ def test_future_grid_is_spread_over_tasks(spark, history, tmp_path):
     grid = forecasting.future_grid(spark, str(tmp_path)).where("not is_future")
     assert grid.select(F.spark_partition_id()).distinct().count() > 4
     assert grid.count() == 40 * 24 * 60
+
+
+def test_hours_to_train_on_stay_on_the_executors(history, capsys):
+    series = S.hourly_series(history)
+    spans = series_spans(series, ["counter_id"], HOURLY).select("counter_id", "first_ds", "last_ds", "y_scale", "_median", "yearly_on", "reg_mean", "reg_std")
+    train = with_spans(series.select("counter_id", "ds", "y"), spans, ["counter_id"])
+    assert "Broadcast" not in executed_plan(train, capsys)
+    assert train.count() == series.count()
