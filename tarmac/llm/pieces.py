@@ -117,16 +117,17 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
         for number, batch in _by_block(batches):
             if number != current:
                 current, words, inner = number, set(), set()
-            new = set()
-            for text in batch.column("text"):
-                new.update(_words(text.as_py()))
-            new -= words
-            found = {x for word in new for x in _segments(word) if _shared(x)}
-            segments = {x for x in found if (x[1:] not in words if x[0] == SPACE else x not in inner)}
-            words |= new
-            words.update(x[1:] for x in segments if x[0] == SPACE)
-            inner.update(x for x in segments if x[0] != SPACE)
-            yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(number, len(segments))], names=["segment", "block"])
+            for first in range(0, len(batch), ROWS):
+                new = set()
+                for text in batch.column("text").slice(first, ROWS):
+                    new.update(_words(text.as_py()))
+                new = new - words
+                found = {x for word in new for x in _segments(word) if _shared(x)}
+                segments = {x for x in found if (x[1:] not in words if x[0] == SPACE else x not in inner)}
+                words |= new
+                words.update(x[1:] for x in segments if x[0] == SPACE)
+                inner.update(x for x in segments if x[0] != SPACE)
+                yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(number, len(segments))], names=["segment", "block"])
 
     def packed(batches):
         for number, batch in _by_block(batches):
