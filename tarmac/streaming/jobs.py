@@ -30,6 +30,12 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, f
     return reader.load(landing_dir)
 
 
+def _use_state_store(spark: SparkSession) -> None:
+    """Keep state in RocksDB, without a lookup before each write that only serves to count its rows."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+
+
 def _run(df: DataFrame, out_dir: str, checkpoint: str, mode: str = "append", timeout_s: float | None = None):
     query = (
         df.writeStream.format("parquet").outputMode(mode)
@@ -76,7 +82,7 @@ def stream_wait_alerts(spark: SparkSession, landing_dir: str, alert_dir: str, ch
     state (kept in RocksDB under the checkpoint) holds only alerting records,
     not the whole feed.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    _use_state_store(spark)
     src = landed_stream(spark, landing_dir, schemas.CHECKPOINT_METRICS, fmt, max_files_per_trigger)
     candidates = _alert_candidates(src, minutes)
     unique = candidates.dropDuplicates(candidates.columns)
@@ -88,17 +94,18 @@ def stream_hourly_series(spark: SparkSession, landing_dir: str, out_dir: str, ch
     """Hourly passengers and readings per terminal and checkpoint, each closed hour appended once.
 
     Records more than ``lateness`` behind the newest event time seen may be
-    dropped; re-deliveries count once. Equal records have the same hour, so each open
-    hour keeps its own different readings, and no state has the readings one by one.
+    dropped; re-deliveries within the watermark count once.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    _use_state_store(spark)
     src = landed_stream(spark, landing_dir, schemas.CHECKPOINT_METRICS, fmt, max_files_per_trigger)
-    keys = ["terminal", "checkpoint"]
-    reading = F.struct(*[c for c in src.columns if c not in ("received_at", *keys)])
-    timed = src.select(*keys, reading.alias("_reading"), read_feed_time("timestamp").alias("_t")).where(F.col("_t").isNotNull())
-    hourly = timed.withWatermark("_t", lateness).groupBy(F.window("_t", "1 hour").alias("_w"), *keys).agg(F.collect_set("_reading").alias("_readings"))
-    passengers = F.aggregate("_readings.passenger_throughput", F.lit(0).cast("bigint"), lambda total, n: total + F.coalesce(n, F.lit(0)))
-    out = hourly.select(*keys, F.col("_w.start").alias("hour"), F.size("_readings").cast("bigint").alias("readings"), passengers.alias("passengers"))
+    cols = [c for c in src.columns if c != "received_at"]
+    timed = src.withColumn("_t", read_feed_time("timestamp")).where(F.col("_t").isNotNull()).select(*cols, "_t")
+    unique = timed.withWatermark("_t", lateness).dropDuplicatesWithinWatermark(cols)
+    hourly = unique.groupBy(F.window("_t", "1 hour").alias("_w"), "terminal", "checkpoint").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.coalesce(F.sum("passenger_throughput"), F.lit(0)).cast("bigint").alias("passengers"),
+    )
+    out = hourly.select("terminal", "checkpoint", F.col("_w.start").alias("hour"), "readings", "passengers")
     return _run(out, out_dir, checkpoint)
 
 
