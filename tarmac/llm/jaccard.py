@@ -188,7 +188,9 @@ def _cross_links(sets: DataFrame, hubs: DataFrame, compared: DataFrame, roots: D
     with_hub = compared.join(mixed.select(F.col("hub").alias("b")).distinct(), "b", "left_semi").select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "common")
     members = stored(with_hub.join(rooted, "set_id"), "hub-members")
     groups = stored(members.groupBy(keys).agg(F.min("set_id").alias("group_id")), "groups")
-    postings = stored(groups.select("*", F.posexplode("prefix").alias("place", "shingle")).join(mixed, ["shingle", "hub"]), "postings")
+    # Few of a long prefix's shingles are mixed, so only those get the whole prefix beside them.
+    places = groups.select("hub", "group_id", F.posexplode("prefix").alias("place", "shingle")).join(mixed, ["shingle", "hub"])
+    postings = stored(places.join(groups, ["hub", "group_id"]), "postings")
     x, y = postings.alias("x"), postings.alias("y")
     needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     from_here = F.least(F.col("x.n_shared") - F.col("x.place"), F.col("y.n_shared") - F.col("y.place"))

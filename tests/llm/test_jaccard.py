@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tarmac.llm import jaccard, storage
 from tarmac.llm.jaccard import near_duplicates
 
 
@@ -63,3 +64,17 @@ def test_odd_rows(spark):
     got = sorted(near_duplicates(docs).collect(), key=str)
     assert [tuple(r) for r in got] == [(4, 2, 4), (4, 2, 4), (7, 2, 4), (7, 2, 4), (9, 0, 9), (None, 2, 4)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_prefixes_are_not_repeated_for_each_of_their_shingles(spark, monkeypatch):
+    """Room on disk would grow with the square of a text's length."""
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    near_duplicates(spark.createDataFrame(varied_copies(4), "doc_id long, text string"), shingle=3, percent=90)
+    exploded = re.findall(r"Generate posexplode\(prefix#\d+\), (.*)", plans["postings"])
+    assert exploded and all(x.startswith("[") for x in exploded), "the exploded rows keep the prefix"
