@@ -13,9 +13,7 @@ own parts rank before it, one pass over the edges by rank gives the same pieces.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +22,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.blocks import ROWS, block_number, by_block, with_values
+from tarmac.llm.words import hash_strings, spans
+
 SPACE = "▁"
 #: Letters or other characters, with the space before them; no piece mixes the two.
 SEGMENT = regex.compile(r"▁*(?:[\p{L}\p{M}]+|[^\p{L}\p{M}▁]+|)", regex.V1)
-WORD = re.compile("▁*[^▁]*")
 #: Longer segments, and those after several spaces, are encoded where they stand: the fold takes time with the square of the length, and pieces of spaces have no rank.
 LONGEST = 48
 
-#: Texts that are encoded at a time.
-ROWS = 500
 #: Two to this power consecutive rows make a block, whose different words one task holds.
 BLOCK_BITS = 13
 
@@ -51,7 +49,8 @@ def _pieces(spark: SparkSession, model_file: str) -> DataFrame:
     mixed = [name for name, _ in names if not SEGMENT.fullmatch(name)]
     if mixed:
         raise ValueError(f"pieces reach across segments, such as {mixed[:3]}")
-    return spark.createDataFrame([x for x in names if len(x[0]) > 1 and _shared(x[0])], "piece string, rank double")
+    shared = set(_shared(pa.array([name for name, _ in names], pa.string())).to_pylist())
+    return spark.createDataFrame([x for x in names if len(x[0]) > 1 and x[0] in shared], "piece string, rank double")
 
 
 def _folded(segment: Column, edges: Column) -> Column:
@@ -81,22 +80,112 @@ def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     return lattices.select("segment", "blocks", _folded(F.col("segment"), F.col("edges")).alias("pieces"))
 
 
-def _words(text: str | None) -> list[str]:
-    """The text's words, each without the one space before it but with any others; segments don't reach across them."""
-    if not text:
-        return []
-    if text[0] == " " or "  " in text or SPACE in text:
-        return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))[:-1]]
-    return text.split(" ")
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where each text's words end after a zero.
+
+    Words come without the one space before them but with any others; segments don't reach across them.
+    """
+    filled = pc.fill_null(pc.not_equal(texts, ""), False)
+    texts = texts.filter(filled)
+    odd = pc.match_substring_regex(texts, f"^ |  |{SPACE}")
+    if pc.any(odd).as_py():
+        marked = pc.replace_substring(texts.filter(odd), " ", SPACE)
+        texts = pc.replace_with_mask(texts, odd, pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", r"\1 "))
+    words = pc.split_pattern(texts, " ")
+    n = np.zeros(len(filled), np.int64)
+    n[filled.to_numpy(zero_copy_only=False)] = pc.list_value_length(words)
+    return words.flatten(), np.append(0, np.cumsum(n))
+
+
+def _segments(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The segments of words with their spaces; where each word's end after a zero, and the place of each word there, as those of letters alone come first."""
+    letters = pc.utf8_is_alpha(words)
+    others = [SEGMENT.findall(SPACE + x)[:-1] for x in words.filter(pc.invert(letters)).to_pylist()]
+    segments = pa.concat_arrays([pc.binary_join_element_wise(SPACE, words.filter(letters), ""), pa.array([x for own in others for x in own], pa.string())])
+    whole = letters.to_numpy(zero_copy_only=False)
+    place = np.where(whole, np.cumsum(whole), whole.sum() + np.cumsum(~whole)) - 1
+    return segments, np.cumsum([0, *[1] * int(whole.sum()), *map(len, others)]), place
+
+
+def _shared(segments: pa.Array) -> pa.Array:
+    """Those that are encoded once for all texts."""
+    return segments.filter(pc.and_(pc.less_equal(pc.utf8_length(segments), LONGEST), pc.invert(pc.match_substring_regex(segments, f"^{SPACE}({SPACE}|$)"))))
+
+
+class _Seen:
+    """Strings met so far, as their sorted hashes. Should two share one, the second counts as met."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+
+    def new(self, strings: pa.Array) -> pa.Array:
+        """The different strings that weren't met before; from now on they are. An empty one is always new."""
+        strings = strings.unique()
+        filled = strings.filter(pc.not_equal(strings, ""))
+        hashes, first = np.unique(hash_strings(filled), return_index=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new[at == len(self.hashes)] = True
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        found = filled.take(pa.array(first[new]))
+        return found if len(filled) == len(strings) else pa.concat_arrays([found, pa.array([""])])
+
+
+class _Lists:
+    """Many lists of ids in one array, with where each ends after a zero."""
 
+    def __init__(self, ids: np.ndarray, ends: np.ndarray):
+        self.ids, self.ends = ids, ends
 
-def _segments(word: str) -> list[str]:
-    """The segments of a word, with its space."""
-    return [SPACE + word] if word.isalpha() else SEGMENT.findall(SPACE + word)[:-1]
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> _Lists:
+        return cls(np.array([i for x in lists for i in x], np.int32), np.cumsum([0, *map(len, lists)]))
 
+    def joined(self, which: np.ndarray, ends: np.ndarray) -> _Lists:
+        """The lists at ``which``, those up to each of ``ends`` as one."""
+        size = np.diff(self.ends)[which]
+        return _Lists(self.ids[spans(self.ends[which], size)], np.append(0, np.cumsum(size))[ends])
 
-def _shared(segment: str) -> bool:
-    return len(segment) <= LONGEST and not segment.startswith(SPACE + SPACE) and segment != SPACE
+
+class _Encoder:
+    """Ids of texts by the encoded segments of their block, which are kept in a few arrays."""
+
+    def __init__(self, model_file: str, encoded: pa.Array):
+        """``encoded`` has segments as their pieces with a space between them; characters without piece become bytes."""
+        self.model = _processor(model_file)
+        first_byte = self.model.piece_to_id("<0x00>")
+        pieces = pc.split_pattern(encoded, " ")
+        coded = pieces.flatten().dictionary_encode()
+        found = [(x, self.model.piece_to_id(x)) for x in coded.dictionary.to_pylist()]
+        ids = _Lists.of([[i] if i != self.model.unk_id() else [first_byte + b for b in x.encode()] for x, i in found])
+        segments = pc.replace_substring(encoded, " ", "")
+        hashes = hash_strings(segments)
+        order = np.argsort(hashes)
+        self.hashes, self.segments = hashes[order], segments.take(pa.array(order))
+        ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False)))
+        lists = ids.joined(coded.indices.to_numpy(), ends)
+        self.lists = lists.joined(order, np.arange(len(order) + 1))
+
+    def encode(self, texts: pa.Array) -> _Lists:
+        words, text_ends = _words(texts)
+        words = words.dictionary_encode()
+        segments, ends, place = _segments(words.dictionary)
+        by_word = self._ids(segments).joined(np.arange(len(segments)), ends)
+        return by_word.joined(place[words.indices.to_numpy()], text_ends)
+
+    def _ids(self, segments: pa.Array) -> _Lists:
+        """The library encodes those that the block doesn't have."""
+        at = np.searchsorted(self.hashes, hash_strings(segments))
+        known = pc.equal(self.segments.take(pa.array(at, mask=at == len(self.hashes))), segments)
+        other = ~pc.fill_null(known, False).to_numpy(zero_copy_only=False)
+        alone = _Lists.of([self._alone(x) for x in segments.filter(pa.array(other)).to_pylist()])
+        at[other] = len(self.hashes) + np.arange(other.sum())
+        every = _Lists(np.append(self.lists.ids, alone.ids), np.append(self.lists.ends, self.lists.ends[-1] + alone.ends[1:]))
+        return every.joined(at, np.arange(len(at) + 1))
+
+    def _alone(self, segment: str) -> list[int]:
+        """The library puts a space before a text; a line feed takes it, as no piece has one."""
+        return self.model.encode("\n" + segment.replace(SPACE, " "))[2:]
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", check: bool = False) -> DataFrame:
@@ -108,108 +197,36 @@ def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
     give the text again. The library has one character for a space and its own sign
     for it, so these two count as equal.
     """
-    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
-    docs = docs.select(block, F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.select(block_number(BLOCK_BITS).alias("block"), F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
-    def different(batches):
-        # A segment that begins with a space is known as the word that it makes.
-        current, words, inner = None, set(), set()
-        for number, batch in _by_block(batches):
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, words, segments = None, _Seen(), _Seen()
+        for number, batch in by_block(batches):
             if number != current:
-                current, words, inner = number, set(), set()
+                current, words, segments = number, _Seen(), _Seen()
             for first in range(0, len(batch), ROWS):
-                new = set()
-                for text in batch.column("text").slice(first, ROWS):
-                    new.update(_words(text.as_py()))
-                new = new - words
-                found = {x for word in new for x in _segments(word) if _shared(x)}
-                segments = {x for x in found if (x[1:] not in words if x[0] == SPACE else x not in inner)}
-                words |= new
-                words.update(x[1:] for x in segments if x[0] == SPACE)
-                inner.update(x for x in segments if x[0] != SPACE)
-                yield pa.RecordBatch.from_arrays([pa.array(segments, pa.string()), pa.repeat(number, len(segments))], names=["segment", "block"])
-
-    def packed(batches):
-        for number, batch in _by_block(batches):
-            for first in range(0, len(batch), ROWS):
-                out = pa.BufferOutputStream()
-                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4))) as stream:
-                    stream.write_batch(batch.slice(first, ROWS))
-                yield pa.RecordBatch.from_pydict({"block": pa.array([number]), "pieces": pa.nulls(1, pa.string()), "texts": pa.array([out.getvalue().to_pybytes()])})
+                new = words.new(_words(batch.column("text").slice(first, ROWS))[0])
+                found = segments.new(_shared(_segments(new)[0]))
+                yield pa.RecordBatch.from_arrays([found, pa.repeat(number, len(found))], names=["segment", "block"])
 
     segments = docs.select("block", "text").mapInArrow(different, "segment string, block bigint").groupBy("segment").agg(F.collect_list("block").alias("blocks"))
     known = encode_segments(segments, _pieces(docs.sparkSession, model_file))
-    known = known.select(F.explode("blocks").alias("block"), F.concat_ws(" ", "pieces").alias("pieces"), F.lit(None).cast("binary").alias("texts"))
-    # Each block's pieces come before its texts, so a task holds one block's pieces and streams the texts.
-    rows = known.union(docs.mapInArrow(packed, "block bigint, pieces string, texts binary"))
-    rows = rows.repartition("block").sortWithinPartitions("block", F.col("pieces").isNull())
-
-    def encode(batches):
-        ids_of, current = _Ids(model_file), None
-        for number, batch in _by_block(batches):
-            if number != current:
-                ids_of.clear()
-                current = number
-            ids_of.learn(batch.column("pieces").drop_null())
-            for texts in batch.column("texts").drop_null():
-                yield encoded(pa.ipc.open_stream(texts.as_buffer()).read_next_batch(), ids_of)
-
-    def encoded(texts: pa.RecordBatch, ids_of: _Ids) -> pa.RecordBatch:
-        ids = [np.frombuffer(b"".join(map(ids_of.__getitem__, _words(text.as_py()))), np.int32) for text in texts.column("text")]
-        ends = np.cumsum([0, *map(len, ids)])
-        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(ids)))
-        columns = {"doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(ends)), "token_ids": lists}
-        if check:
-            columns["decodes"] = pa.array([ids_of.model.decode(x.tolist()) == (text.as_py() or "").replace(SPACE, " ") for x, text in zip(ids, texts.column("text"))])
-        return pa.RecordBatch.from_pydict(columns)
+    known = known.select(F.explode("blocks").alias("block"), F.concat_ws(" ", "pieces").alias("pieces"))
 
-    return rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, token_ids array<int>" + ", decodes boolean" * check)
+    def prepare(found: pa.Table):
+        encoder = _Encoder(model_file, found["pieces"].combine_chunks())
 
+        def encoded(texts: pa.RecordBatch) -> pa.RecordBatch:
+            found = encoder.encode(texts.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(found.ends.astype(np.int32)), pa.array(found.ids))
+            columns = {"doc_id": texts.column("doc_id"), "n_tokens": pa.array(np.diff(found.ends)), "token_ids": lists}
+            if check:
+                columns["decodes"] = pa.array([encoder.model.decode(x.tolist()) == (text.as_py() or "").replace(SPACE, " ") for x, text in zip(np.split(found.ids, found.ends[1:-1]), texts.column("text"))])
+            return pa.RecordBatch.from_pydict(columns)
 
-def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each batch's rows by their ``block``, in order."""
-    for batch in batches:
-        for number in batch.column("block").unique():
-            yield number.as_py(), batch.filter(pc.equal(batch.column("block"), number))
+        return encoded
 
-
-class _Ids(dict):
-    """Ids of words, as the bytes of 32-bit integers; characters without piece become bytes.
-
-    A segment that begins with a space is kept as the word that it makes, others apart.
-    """
-
-    def __init__(self, model_file: str):
-        super().__init__()
-        self.inner: dict[str, bytes] = {}
-        self.model = _processor(model_file)
-        self.piece = {self.model.id_to_piece(i): array("i", [i]).tobytes() for i in range(self.model.get_piece_size())}
-        self.first_byte = self.model.piece_to_id("<0x00>")
-
-    def clear(self) -> None:
-        super().clear()
-        self.inner.clear()
-
-    def learn(self, encoded: pa.StringArray) -> None:
-        """Take segments as their pieces with a space between them."""
-        for pieces in encoded.to_pylist():
-            try:
-                ids = b"".join([self.piece[x] for x in pieces.split(" ")])
-            except KeyError:
-                ids = b"".join([self.piece.get(x) or array("i", [self.first_byte + b for b in x.encode()]).tobytes() for x in pieces.split(" ")])
-            segment = pieces.replace(" ", "")
-            if segment[0] == SPACE:
-                self[segment[1:]] = ids
-            else:
-                self.inner[segment] = ids
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = b"".join([(self.get(x[1:]) if x[0] == SPACE else self.inner.get(x)) or self._alone(x) for x in _segments(word)])
-        return self[word]
-
-    def _alone(self, segment: str) -> bytes:
-        """The library puts a space before a text; a line feed takes it, as no piece has one."""
-        return array("i", self.model.encode("\n" + segment.replace(SPACE, " "))[2:]).tobytes()
+    return with_values(docs, known, prepare, "doc_id bigint, n_tokens bigint, token_ids array<int>" + ", decodes boolean" * check, level=4)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, column: str = "token_ids") -> DataFrame:

@@ -3,8 +3,10 @@
 import os
 import random
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tarmac.llm import pieces
 from tarmac.llm.pieces import decode_ids, encode_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -28,3 +30,10 @@ def test_ids_equal_the_library(spark):
         assert x.n_tokens == len(x.token_ids)
         assert x.decodes and x.decoded == text.replace("▁", " ")
     assert encode_texts(docs.limit(0), FILE).count() == 0
+
+
+def test_a_block_keeps_few_bytes_per_segment():
+    encoded = pa.array(["▁ " + " ".join(str(i)) for i in range(20_000)])
+    kept = pieces._Encoder(FILE, encoded)
+    assert len(kept.segments) == len(encoded)
+    assert kept.hashes.nbytes + kept.segments.nbytes + kept.lists.ids.nbytes + kept.lists.ends.nbytes < 60 * len(encoded)
