@@ -12,6 +12,8 @@ What keeps this linear where a third of all documents are copies of one text:
 - a shingle that no other set has can't be part of an overlap. Sets with too many
   of them are dropped before any join, first by a fixed share of all shingles,
   then by all shingles of the sets that are left;
+- shingles that sets of too different sizes share, such as common phrases, come last
+  in the order, so few sets have a prefix shingle in common with unlike ones;
 - every set is first compared with one hub per prefix shingle. Only pairs of groups
   in different components of those links are compared afterwards, and only if what
   both have in common with the hub leaves room for a link.
@@ -19,7 +21,7 @@ What keeps this linear where a third of all documents are copies of one text:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,31 +76,62 @@ def _share_of_shingles(docs: DataFrame, shingle: int, share: float) -> DataFrame
     return docs.mapInArrow(read, "shingle bigint, set_id bigint")
 
 
-def _whole_sets(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the ``wanted`` set ids, and of few others.
+def _bit_map(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells which of its ids may be in the only column of ``ids``: all that are, and few others.
 
-    A bit map of the wanted ids keeps most other sets from leaving their task. Its
-    size is bounded: where more ids are wanted, more sets pass, none is missed.
+    Its size is bounded: where there are more ids, more others pass, none is missed.
     """
-    bits = 1 << min(27, max(16, (16 * wanted.count()).bit_length()))
-    bit = F.pmod("set_id", F.lit(bits))
-    filled = wanted.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(pmod(set_id, {bits}L), 64L)))")).alias("bits"))
+    ids = ids.toDF("id")
+    bits = 1 << min(27, max(16, (16 * ids.count()).bit_length()))
+    bit = F.pmod("id", F.lit(bits))
+    filled = ids.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(pmod(id, {bits}L), 64L)))")).alias("bits"))
     filled = filled.toPandas()
     words = np.zeros(bits // 64, np.int64)
     words[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+    shared = ids.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+    def maybe(values: np.ndarray) -> np.ndarray:
+        at = (values % bits).astype(np.uint64)
+        return (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+    return maybe
+
+
+def _whole_sets(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the ``wanted`` set ids, and of few others, so most sets don't leave their task."""
+    maybe = _bit_map(wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, value, _, size, name in _sets(batch.column(0), shingle):
-                at = (name.view(np.int64) % bits).astype(np.uint64)
-                maybe = (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(value.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), lists], names=["set_id", "shingles"]).filter(pa.array(maybe))
+                name = name.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(name), lists], names=["set_id", "shingles"]).filter(pa.array(maybe(name)))
 
     return docs.mapInArrow(read, "set_id bigint, shingles array<bigint>")
 
 
+def _common_last(sets: DataFrame, length: Column, percent: int) -> DataFrame:
+    """``sets`` (set_id, n, shared) with common shingles at the end of ``shared``, which is in ascending order.
+
+    Common are those that sets of too different sizes for a link have among the first
+    three times ``length``, where prefixes come from. Every set has the same order.
+    """
+    first = sets.select("n", F.explode(F.slice("shared", F.lit(1), 3 * length)).alias("shingle"))
+    common = first.groupBy("shingle").agg(F.min("n").alias("low"), F.max("n").alias("high")).where(100 * F.col("low") < percent * F.col("high"))
+    maybe = _bit_map(stored(common.select("shingle"), "common-shingles"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column("shared")
+            size, value = shared.value_lengths().to_numpy(), shared.flatten().to_numpy()
+            order = np.argsort(2 * np.repeat(np.arange(len(size)), size) + maybe(value), kind="stable")
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(value[order]))
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("n"), lists], names=["set_id", "n", "shared"])
+
+    return sets.mapInArrow(read, "set_id bigint, n bigint, shared array<bigint>")
+
+
 def _lone(shingles: DataFrame) -> DataFrame:
     """(set_id, shingle) of the shingles that only one set has."""
     seen = shingles.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
@@ -136,11 +169,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lone = lone.groupBy(F.col("set_id").alias("number")).agg(F.collect_list("shingle").alias("lone"))
     sets = (
         sets.join(lone, "number", "left")
-        .select("set_id", F.size("shingles").alias("n"), F.sort_array(F.array_except("shingles", F.coalesce("lone", F.array().cast("array<bigint>")))).alias("shared"))
+        .select("set_id", F.size("shingles").cast("bigint").alias("n"), F.sort_array(F.array_except("shingles", F.coalesce("lone", F.array().cast("array<bigint>")))).alias("shared"))
         .where(F.col("n") - F.size("shared") <= spare)
     )
-    prefix = F.slice("shared", 1, (spare - F.col("n") + F.size("shared") + 1).cast("int"))
-    sets = stored(sets.withColumn("prefix", prefix), "shared-sets")
+    length = (spare - F.col("n") + F.size("shared") + 1).cast("int")
+    sets = _common_last(stored(sets, "shared-sets"), length, percent)
+    sets = stored(sets.withColumn("prefix", F.slice("shared", 1, length)), "ordered-sets")
 
     hubs = _hubs(sets)
     compared = stored(_overlaps(hubs.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets), "hub-overlaps")
@@ -167,10 +201,10 @@ def _similar(percent: int) -> Column:
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
-    """(shingle, set_id, hub): the sets that have a shingle in their prefixes, and the one with fewest lone shingles."""
-    postings = sets.select(F.explode("prefix").alias("shingle"), "set_id", F.struct(F.col("n") - F.size("shared"), "set_id").alias("rank"))
+    """(shingle, set_id, place, hub): the sets that have a shingle in their prefixes, where, and the one with fewest lone shingles."""
+    postings = sets.select(F.posexplode("prefix").alias("place", "shingle"), "set_id", F.struct(F.col("n") - F.size("shared"), "set_id").alias("rank"))
     hubs = postings.groupBy("shingle").agg(F.min("rank")["set_id"].alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    return stored(postings.join(stored(hubs.select("shingle", "hub"), "hubs"), "shingle").select("shingle", "set_id", "hub"), "hub-postings")
+    return stored(postings.join(stored(hubs.select("shingle", "hub"), "hubs"), "shingle").select("shingle", "set_id", "place", "hub"), "hub-postings")
 
 
 def _cross_links(sets: DataFrame, hubs: DataFrame, compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -188,8 +222,8 @@ def _cross_links(sets: DataFrame, hubs: DataFrame, compared: DataFrame, roots: D
     with_hub = compared.join(mixed.select(F.col("hub").alias("b")).distinct(), "b", "left_semi").select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "common")
     members = stored(with_hub.join(rooted, "set_id"), "hub-members")
     groups = stored(members.groupBy(keys).agg(F.min("set_id").alias("group_id")), "groups")
-    # Few of a long prefix's shingles are mixed, so only those get the whole prefix beside them.
-    places = groups.select("hub", "group_id", F.posexplode("prefix").alias("place", "shingle")).join(mixed, ["shingle", "hub"])
+    # A group is named by one of its sets, whose places of mixed shingles are those of the group.
+    places = hubs.join(mixed, ["shingle", "hub"]).withColumnRenamed("set_id", "group_id")
     postings = stored(places.join(groups, ["hub", "group_id"]), "postings")
     x, y = postings.alias("x"), postings.alias("y")
     needed = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))

@@ -76,5 +76,22 @@ def test_prefixes_are_not_repeated_for_each_of_their_shingles(spark, monkeypatch
 
     monkeypatch.setattr(jaccard, "stored", stored)
     near_duplicates(spark.createDataFrame(varied_copies(4), "doc_id long, text string"), shingle=3, percent=90)
-    exploded = re.findall(r"Generate posexplode\(prefix#\d+\), (.*)", plans["postings"])
+    exploded = re.findall(r"Generate posexplode\(prefix#\d+\), (.*)", plans["hub-postings"])
     assert exploded and all(x.startswith("[") for x in exploded), "the exploded rows keep the prefix"
+    assert "Generate" not in plans["postings"], "prefixes are exploded again for each hub"
+
+
+def test_common_passages_bring_no_comparisons(spark, monkeypatch):
+    """Sets that share only a passage would be compared more often the more of them there are."""
+    tables = {}
+
+    def stored(df, name):
+        tables[name] = storage.stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [" ".join(f"w{i}-{k}" for k in range(60 + 10 * i)) + f" {passage}" + end for i in range(20) for end in ("", f" end{i}")]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle=3, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+    assert tables["hub-overlaps"].count() == 40
